@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.functions.sqltext import DELAY, DELIVERY, LATEST_REVIEWS_CTE
 from mercato.functions.timefn import floor_days, parse_timestamp_text
@@ -66,6 +67,16 @@ def review_rank(columns: Iterable[str] = ()) -> Column:
     )
 
 
+def review_rank_type(columns: Iterable[str] = ()) -> T.StructType:
+    """The type of ``review_rank(columns)`` over the declared reviews schema."""
+    schema = RAW_SCHEMAS["reviews"]
+    extra = [c for c in columns if c not in REVIEW_PRECEDENCE and c != "order_id"]
+    return T.StructType(
+        [T.StructField("_undated", T.BooleanType(), False)]
+        + [T.StructField(c, schema[c].dataType, True) for c in (*REVIEW_PRECEDENCE, *extra)]
+    )
+
+
 def latest_review_per_order(reviews: DataFrame) -> DataFrame:
     """Keep one review per order: the latest by ``REVIEW_PRECEDENCE``.
 
