@@ -77,12 +77,16 @@ def table_preview(df: DataFrame, key: str | Sequence[str], n: int = 2) -> DataFr
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: rows identical to an earlier row, nulls equal to nulls.
+    """One row: n_rows, and n_duplicates, the rows identical to an earlier
+    row (nulls equal to nulls).
 
     Groups on every column with map-side combining, so a row repeated a
     million times is counted without moving the copies."""
     groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_k"))
-    return groups.agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
+    return groups.agg(
+        F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"),
+    )
 
 
 def duplicate_row_counts(catalog: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,47 +54,66 @@ def rfm_recency(base: DataFrame) -> DataFrame:
     return base.withColumn("recency", floor_days(snapshot, F.col("last_purchase")))
 
 
-def exact_cut_points(df: DataFrame, column: str, bins: int = BINS, buckets: int | None = None) -> DataFrame:
-    """One row, one column ``cuts``: the ``bins - 1`` exact quantile cut points
-    of ``column`` (see the module notes). Nulls are ignored.
-
-    Distinct values are counted and range-partitioned into ``buckets`` value
-    ranges (default: the session's shuffle partitions). A window over the
-    bucket totals, one row per bucket, gives each bucket's rank offset and the
-    overall count. Only buckets that hold a target rank are then ranked, each
-    in its own task. The sampled range bounds only balance work; the cuts are
-    exact.
+def exact_cut_points(
+    df: DataFrame,
+    columns: str | Sequence[str],
+    bins: int = BINS,
+    buckets: int | None = None,
+    value_type: str | None = None,
+) -> DataFrame:
+    """One row, one column ``cuts``: a struct with, per input column, the
+    array of its ``bins - 1`` exact quantile cut points (see the module
+    notes). Nulls are ignored. Several columns are ranked in one pass; give
+    them a common ``value_type`` that holds each exactly.
+
+    Distinct (column, value) pairs are counted and range-partitioned into
+    ``buckets`` ranges (default: the session's shuffle partitions). A window
+    over the bucket totals, one row per bucket, gives each bucket's rank
+    offset and each column's count. Only buckets that hold a target rank are
+    then ranked, each in its own task. The sampled range bounds only balance
+    work; the cuts are exact.
     """
+    cols = [columns] if isinstance(columns, str) else list(columns)
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    value = F.col(column)
-    counts = df.filter(value.isNotNull()).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    # Range partitioning numbers the value ranges in value order.
-    bucketed = counts.repartitionByRange(buckets, "_v").withColumn("_b", F.spark_partition_id())
-    totals = bucketed.groupBy("_b").agg(F.sum("_c").alias("_t"))
-    in_order = Window.orderBy("_b")
+    cast = (lambda c: F.col(c).cast(value_type)) if value_type else F.col
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), cast(c).alias("_v")) for i, c in enumerate(cols)])).alias("_s")
+    ).select("_s._m", "_s._v")
+    counts = stacked.filter(F.col("_v").isNotNull()).groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Range partitioning numbers the (column, value) ranges in order.
+    bucketed = counts.repartitionByRange(buckets, "_m", "_v").withColumn("_b", F.spark_partition_id())
+    totals = bucketed.groupBy("_m", "_b").agg(F.sum("_c").alias("_t"))
+    in_order = Window.partitionBy("_m").orderBy("_b")
     offsets = totals.select(
+        "_m",
         "_b",
         "_t",
         F.coalesce(F.sum("_t").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_t").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+        F.sum("_t").over(Window.partitionBy("_m")).alias("_n"),
     )
-    targets = [F.floor((F.col("_n") - 1) * j / bins) + 1 for j in range(1, bins)]
-    with_targets = offsets.select("_b", "_t", "_off", *[k.alias(f"_k{j}") for j, k in enumerate(targets, start=1)])
+    ks = [F.floor((F.col("_n") - 1) * j / bins) + 1 for j in range(1, bins)]
+    with_targets = offsets.select("_m", "_b", "_t", "_off", *[k.alias(f"_k{j}") for j, k in enumerate(ks, start=1)])
     ks = [F.col(f"_k{j}") for j in range(1, bins)]
     holds = reduce(lambda a, b: a | b, [(F.col("_off") < k) & (k <= F.col("_off") + F.col("_t")) for k in ks])
     hit = with_targets.filter(holds).drop("_t")
-    # At most bins - 1 buckets hold a target rank, so this side is tiny.
-    inside = bucketed.join(F.broadcast(hit), "_b")
+    # At most bins - 1 buckets per column hold a target rank: a tiny side.
+    inside = bucketed.join(F.broadcast(hit), ["_m", "_b"])
     below_in_bucket = F.sum("_c").over(
-        Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_m", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     )
     ranked = inside.withColumn("_below", F.col("_off") + F.coalesce(below_in_bucket, F.lit(0)))
     picks = [
-        F.max(F.when((F.col("_below") < k) & (k <= F.col("_below") + F.col("_c")), F.col("_v"))).alias(f"cut{j}")
+        F.max(
+            F.when(
+                (F.col("_m") == i) & (F.col("_below") < k) & (k <= F.col("_below") + F.col("_c")), F.col("_v")
+            )
+        ).alias(f"_cut_{i}_{j}")
+        for i in range(len(cols))
         for j, k in enumerate(ks, start=1)
     ]
-    return ranked.agg(*picks).select(F.array(*[f"cut{j}" for j in range(1, bins)]).alias("cuts"))
+    per_column = [F.array(*[F.col(f"_cut_{i}_{j}") for j in range(1, bins)]).alias(c) for i, c in enumerate(cols)]
+    return ranked.agg(*picks).select(F.struct(*per_column).alias("cuts"))
 
 
 def bin_by_cuts(value: Column, cuts: Column, bins: int = BINS) -> Column:
@@ -102,23 +122,26 @@ def bin_by_cuts(value: Column, cuts: Column, bins: int = BINS) -> Column:
     return F.when(value.isNotNull(), (F.lit(1) + reduce(lambda a, b: a + b, above)).cast("int"))
 
 
-def rfm_scores(recency: DataFrame, bins: int = BINS, materialize: bool = True) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder: later reads scan
+    the saved rows instead of recomputing joins, and survive lost
+    executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def rfm_scores(recency: DataFrame, bins: int = BINS) -> DataFrame:
     """Add ``R`` (recent buyers score high) and ``M`` (big spenders score high).
 
-    The per-person input is read by the cut-point subqueries and by the
-    scoring step; with ``materialize`` it is checkpointed once to the shared
-    checkpoint folder, so neither recomputes its joins nor depends on
-    executors that may be lost.
+    The cut points of both measures come from one ranking pass, delivered to
+    the scoring step as one scalar subquery. The input is read twice, so it
+    should be cheap to read: see ``materialize``.
     """
-    if materialize:
-        shared_dir(recency.sparkSession)
-        recency = recency.checkpoint()
-    r_cuts = exact_cut_points(recency, "recency", bins).scalar()
-    m_cuts = exact_cut_points(recency, "monetary", bins).scalar()
+    cuts = exact_cut_points(recency, ["recency", "monetary"], bins, value_type="decimal(38,2)").scalar()
     return recency.withColumns(
         {
-            "R": (F.lit(bins + 1) - bin_by_cuts(F.col("recency"), r_cuts, bins)).cast("int"),
-            "M": bin_by_cuts(F.col("monetary"), m_cuts, bins),
+            "R": (F.lit(bins + 1) - bin_by_cuts(F.col("recency"), cuts["recency"], bins)).cast("int"),
+            "M": bin_by_cuts(F.col("monetary"), cuts["monetary"], bins),
         }
     )
 
@@ -142,8 +165,12 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
 
 
 def customer_segments(orders: DataFrame, customers: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Per person: last purchase, frequency, monetary, recency, R, M, segment."""
-    return rfm_segments(rfm_scores(rfm_recency(rfm_base(orders, customers, items, status))))
+    """Per person: last purchase, frequency, monetary, recency, R, M, segment.
+
+    The per-person aggregate is materialized once; the snapshot, the cut
+    points and the scores all read it."""
+    base = materialize(rfm_base(orders, customers, items, status))
+    return rfm_segments(rfm_scores(rfm_recency(base)))
 
 
 def rfm_summary(segments: DataFrame) -> DataFrame:

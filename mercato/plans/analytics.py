@@ -134,12 +134,16 @@ def rfm_base(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_base(*_rfm_inputs(spark, folder))
 
 
+def _materialized_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_recency(rfm.materialize(rfm.rfm_base(*_rfm_inputs(spark, folder))))
+
+
 def rfm_recency(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_recency(rfm.rfm_base(*_rfm_inputs(spark, folder)))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_scores(rfm_recency(spark, folder))
+    return rfm.rfm_scores(_materialized_recency(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +163,7 @@ def rfm_score_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rfm_score_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.approx_rfm_score_cuts(rfm_recency(spark, folder))
+    return rfm.approx_rfm_score_cuts(_materialized_recency(spark, folder))
 
 
 # ---------------------------------------------------------------- chart datasets

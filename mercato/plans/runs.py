@@ -10,6 +10,8 @@ stored are counted by reading the output back.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ from mercato.sources.sql import PERSON_RFM_SQL, run_sql
 from mercato.sources.store import ParquetTableStore
 from mercato.sources.tables import read_tables
 
+T = TypeVar("T")
+
+# Independent table writes that run at once.
+PARALLEL_WRITES = 4
+
+
+def in_parallel(tasks: Mapping[str, Callable[[], T]], workers: int = PARALLEL_WRITES) -> dict[str, T]:
+    """Run independent Spark jobs from several threads, so small tables do
+    not leave the cluster idle while one job finishes; results by name, in
+    the order given."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: futures[name].result() for name in tasks}
+
 
 def observed_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``df`` and return how many rows it wrote."""
@@ -46,15 +62,31 @@ def export_clean_catalog(spark: SparkSession, raw: Mapping[str, DataFrame], root
     ``root/reports``, and return per table: rows_before, rows_after and
     n_duplicates of the raw table."""
     clean = cleaning.clean_catalog(raw)
-    rows_after = {name: observed_write(df, lambda d, n=name: write_csv(d, f"{root}/clean/{n}")) for name, df in clean.items()}
-    write_csv(quality.order_status_counts(clean["shop_orders"]), f"{root}/reports/order_status_counts")
-    write_csv(quality.null_profile({"products_clean": clean["products"]}), f"{root}/reports/product_nulls")
-    before = quality.row_counts({name: raw[name] for name in CLEAN_TABLES}, "rows_before")
-    dups = quality.duplicate_row_counts({name: raw[name] for name in CLEAN_TABLES})
-    after = _counts_frame(spark, [(n, rows_after[n]) for n in CLEAN_TABLES], "table_name string, rows_after bigint")
-    return before.join(after, "table_name").join(dups, "table_name").select(
-        "table_name", "rows_before", "rows_after", "n_duplicates"
+    rows_after = in_parallel(
+        {
+            name: (lambda d=df, n=name: observed_write(d, lambda x: write_csv(x, f"{root}/clean/{n}")))
+            for name, df in clean.items()
+        }
+    )
+    in_parallel(
+        {
+            "status": lambda: write_csv(quality.order_status_counts(clean["shop_orders"]), f"{root}/reports/order_status_counts"),
+            "nulls": lambda: write_csv(
+                quality.null_profile({"products_clean": clean["products"]}), f"{root}/reports/product_nulls"
+            ),
+        }
     )
+    before = [
+        quality.duplicate_rows(raw[name]).select(
+            F.lit(name).alias("table_name"), F.col("n_rows").alias("rows_before"), "n_duplicates"
+        )
+        for name in CLEAN_TABLES
+    ]
+    stacked = before[0]
+    for frame in before[1:]:
+        stacked = stacked.unionByName(frame)
+    after = _counts_frame(spark, [(n, rows_after[n]) for n in CLEAN_TABLES], "table_name string, rows_after bigint")
+    return stacked.join(after, "table_name").select("table_name", "rows_before", "rows_after", "n_duplicates")
 
 
 def read_clean_export(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -74,11 +106,13 @@ def clean_catalog_export(spark: SparkSession, folder: str, root: str | None = No
 def load_and_verify(spark: SparkSession, store, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Replace each table in ``store`` and compare rows written with rows
     stored: table_name, rows_written, rows_stored, matches."""
-    rows = []
-    for name, df in tables.items():
-        written = observed_write(df, lambda d, n=name: store.replace(n, d))
+
+    def load(name: str, df: DataFrame) -> tuple:
+        written = observed_write(df, lambda d: store.replace(name, d))
         stored = store.read(name).count()
-        rows.append((name, written, stored, written == stored))
+        return (name, written, stored, written == stored)
+
+    rows = list(in_parallel({name: (lambda n=name, d=df: load(n, d)) for name, df in tables.items()}).values())
     return _counts_frame(spark, rows, "table_name string, rows_written bigint, rows_stored bigint, matches boolean")
 
 
@@ -104,12 +138,13 @@ def table_replace_sink(spark: SparkSession, folder: str, root: str | None = None
     root = root or job_dir(spark, "table_replace_sink", folder)
     clean = cleaning.clean_catalog(read_tables(spark, folder))
     store = ParquetTableStore(spark, f"{root}/store")
-    counts: dict[str, list[int]] = {name: [] for name in clean}
-    for _ in range(2):
-        for name, df in clean.items():
-            store.replace(name, df)
-            counts[name].append(store.read(name).count())
-    rows = [(name, first, second) for name, (first, second) in counts.items()]
+
+    def replace_and_count(name: str, df: DataFrame) -> int:
+        store.replace(name, df)
+        return store.read(name).count()
+
+    runs = [in_parallel({n: (lambda n=n, d=d: replace_and_count(n, d)) for n, d in clean.items()}) for _ in range(2)]
+    rows = [(name, runs[0][name], runs[1][name]) for name in clean]
     return _counts_frame(spark, rows, "table_name string, n_rows_first bigint, n_rows_second bigint")
 
 
@@ -119,12 +154,14 @@ def table_replace_sink(spark: SparkSession, folder: str, root: str | None = None
 def write_and_read_back(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each dataset as CSV under ``root`` and count it back:
     dataset, rows_written, rows_read_back."""
-    rows = []
-    for name, df in datasets.items():
+
+    def write_back(name: str, df: DataFrame) -> tuple:
         path = f"{root}/{name}"
-        written = observed_write(df, lambda d, p=path: write_csv(d, p))
+        written = observed_write(df, lambda d: write_csv(d, path))
         back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
-        rows.append((name, written, back))
+        return (name, written, back)
+
+    rows = list(in_parallel({name: (lambda n=name, d=df: write_back(n, d)) for name, df in datasets.items()}).values())
     return _counts_frame(spark, rows, "dataset string, rows_written bigint, rows_read_back bigint")
 
 

@@ -70,7 +70,7 @@ def test_recency_counts_from_day_after_latest(spark):
 
 def _bins(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v long")
-    cuts = rfm.exact_cut_points(df, "v").scalar()
+    cuts = rfm.exact_cut_points(df, "v").scalar()["v"]
     return [r.b for r in df.select("i", rfm.bin_by_cuts(F.col("v"), cuts).alias("b")).orderBy("i").collect()]
 
 
