@@ -21,7 +21,7 @@ from mercato.operators.facts import delivered_item_facts as _facts
 from mercato.plans import analytics
 from mercato.schemas import CLEAN_SCHEMAS, CLEAN_TABLES, RAW_SCHEMAS
 from mercato.session import job_dir
-from mercato.sources.csv import read_csv_table, write_csv
+from mercato.sources.csv import MULTI_LINE_TABLES, read_csv_catalog, read_csv_table, read_csv_text, write_csv
 from mercato.sources.sql import PERSON_RFM_SQL, run_sql
 from mercato.sources.store import ParquetTableStore
 from mercato.sources.tables import read_tables
@@ -92,7 +92,7 @@ def export_clean_catalog(spark: SparkSession, raw: Mapping[str, DataFrame], root
 def read_clean_export(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The exported clean tables, typed by their clean schemas (timestamps
     parsed) and bound by header name."""
-    return {name: read_csv_table(spark, f"{root}/clean/{name}", CLEAN_SCHEMAS[name]) for name in CLEAN_TABLES}
+    return read_csv_catalog(spark, f"{root}/clean", {name: CLEAN_SCHEMAS[name] for name in CLEAN_TABLES})
 
 
 def clean_catalog_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -158,7 +158,7 @@ def write_and_read_back(spark: SparkSession, datasets: Mapping[str, DataFrame],
     def write_back(name: str, df: DataFrame) -> tuple:
         path = f"{root}/{name}"
         written = observed_write(df, lambda d: write_csv(d, path))
-        back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
+        back = read_csv_text(spark, path, multi_line=name in MULTI_LINE_TABLES).count()
         return (name, written, back)
 
     rows = list(in_parallel({name: (lambda n=name, d=df: write_back(n, d)) for name, df in datasets.items()}).values())
@@ -182,7 +182,7 @@ def scan_csv_catalog(spark: SparkSession, source: Mapping[str, DataFrame], root:
     n_cols and round_trip_equal."""
     frames = []
     for name, df in source.items():
-        back = read_csv_table(spark, f"{root}/{name}", RAW_SCHEMAS[name])
+        back = read_csv_table(spark, f"{root}/{name}", RAW_SCHEMAS[name], name in MULTI_LINE_TABLES)
         equal = quality.same_rows(df, back).select("equal").scalar()
         frames.append(
             back.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -20,6 +20,11 @@ from mercato.functions.timefn import parse_timestamp_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Tables whose free text may hold quoted line breaks. Only these are read in
+# multi-line mode, which reads each file in one task; the others stay
+# splittable, so a large file is scanned by many tasks.
+MULTI_LINE_TABLES = frozenset({"reviews"})
+
 # A quoted empty field is read as this marker and turned back into an empty
 # string, so that empty text and a missing value (an empty unquoted field)
 # stay apart.
@@ -93,7 +98,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
 
 
 def read_csv_catalog(
-    spark: SparkSession, root: str, schemas: Mapping[str, T.StructType], multi_line: bool = True
+    spark: SparkSession,
+    root: str,
+    schemas: Mapping[str, T.StructType],
+    multi_line: frozenset[str] = MULTI_LINE_TABLES,
 ) -> dict[str, DataFrame]:
-    """Read ``root/<name>`` for every declared table."""
-    return {name: read_csv_table(spark, f"{root.rstrip('/')}/{name}", schema, multi_line) for name, schema in schemas.items()}
+    """Read ``root/<name>`` for every declared table; tables in
+    ``multi_line`` are parsed for quoted line breaks."""
+    return {
+        name: read_csv_table(spark, f"{root.rstrip('/')}/{name}", schema, name in multi_line)
+        for name, schema in schemas.items()
+    }
