@@ -441,6 +441,60 @@ def seller_delivery_review(orders: DataFrame, items: DataFrame, reviews: DataFra
 
 
 
+
+# ---------------------------------------------------------------- further breakdowns
+
+
+def monthly_seller_revenue(orders: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Delivered revenue and orders per purchase month and seller, for seller
+    trend charts. Combines map-side, so a seller holding a large share of the
+    items reaches the shuffle as one row per map task and month."""
+    base = delivered_items(orders, items, status)
+    month = month_key(F.col("order_purchase_timestamp")).alias("month")
+    per_order = base.groupBy(month, "seller_id", "order_id").agg(F.sum("price").alias("revenue"))
+    return (
+        per_order.groupBy("month", "seller_id")
+        .agg(F.count(F.lit(1)).alias("orders"), _money(F.sum("revenue")).alias("revenue"))
+        .orderBy("month", "seller_id")
+    )
+
+
+def freight_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Per customer state over delivered items: orders, revenue (prices),
+    freight, and freight as a percent of revenue (1 place, halves away from
+    zero) - what shipping adds to the basket where customers live."""
+    people = customers.select("customer_id", "customer_state")
+    per_order = items.groupBy("order_id").agg(F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    base = (
+        delivered_orders(orders, status)
+        .select("order_id", "customer_id")
+        .join(per_order, "order_id")
+        .join(people, "customer_id")
+    )
+    per_state = base.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _money(F.sum("revenue")).alias("revenue"),
+        _money(F.sum("freight")).alias("freight"),
+    )
+    return per_state.select(
+        "customer_state",
+        "orders",
+        "revenue",
+        "freight",
+        ratio_half_up(to_cents(F.col("freight")) * 100, to_cents(F.col("revenue")), 1).alias("freight_pct"),
+    ).orderBy("customer_state")
+
+
+def review_score_distribution(reviews: DataFrame) -> DataFrame:
+    """Latest reviews per score, and each score's percent of all latest
+    reviews (1 place, halves away from zero). The share is a window over at
+    most five rows."""
+    per_score = latest_review_scores(reviews).groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"))
+    total = F.sum("reviews").over(Window.partitionBy())
+    return per_score.select(
+        "review_score", "reviews", ratio_half_up(F.col("reviews") * 100, total, 1).alias("share_pct")
+    ).orderBy("review_score")
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states a metric directly over the raw tables, in the plain
 # join-then-aggregate form; the tests compare the operators above with it.
@@ -609,3 +663,26 @@ FROM delivered_items d JOIN product_category pc ON pc.product_id = d.product_id
 JOIN latest_reviews r ON r.order_id = d.order_id
 GROUP BY pc.category ORDER BY pc.category
 """
+
+MONTHLY_SELLER_REVENUE_SQL = f"""
+WITH {DELIVERED_ITEMS_CTE}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, seller_id,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders, CAST(SUM(price) AS DECIMAL(28,2)) AS revenue
+FROM delivered_items GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FREIGHT_BY_STATE_SQL = f"""
+WITH {DELIVERED_ITEMS_CTE}
+SELECT c.customer_state, CAST(COUNT(DISTINCT d.order_id) AS BIGINT) AS orders,
+       CAST(SUM(d.price) AS DECIMAL(28,2)) AS revenue, CAST(SUM(d.freight_value) AS DECIMAL(28,2)) AS freight,
+       {sql_half_up(sql_cents('SUM(d.freight_value) * 100'), sql_cents('SUM(d.price)'), 1)} AS freight_pct
+FROM delivered_items d JOIN customers c ON c.customer_id = d.customer_id
+GROUP BY c.customer_state ORDER BY c.customer_state
+"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = f"""
+WITH {LATEST_REVIEWS_CTE}
+SELECT review_score, CAST(COUNT(*) AS BIGINT) AS reviews,
+       {sql_half_up('COUNT(*) * 100', 'SUM(COUNT(*)) OVER ()', 1)} AS share_pct
+FROM latest_reviews GROUP BY review_score ORDER BY review_score
+"""

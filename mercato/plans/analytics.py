@@ -98,6 +98,18 @@ def seller_delivery_review(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.seller_delivery_review(*_t(spark, folder, "shop_orders", "order_items", "reviews"))
 
 
+def monthly_seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.monthly_seller_revenue(*_t(spark, folder, "shop_orders", "order_items"))
+
+
+def freight_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.freight_by_state(*_t(spark, folder, "shop_orders", "order_items", "customers"))
+
+
+def review_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.review_score_distribution(*_t(spark, folder, "reviews"))
+
+
 def customer_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return geo.customer_centroids(*_t(spark, folder, "customers", "geolocation"))
 

@@ -56,15 +56,23 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 # ---------------------------------------------------------------- clean export
 
 
-def export_clean_catalog(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Clean the raw tables, write them as CSV under ``root/clean``, write the
-    status counts and the remaining nulls of clean products under
-    ``root/reports``, and return per table: rows_before, rows_after and
-    n_duplicates of the raw table."""
+def _write_clean(df: DataFrame, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        write_csv(df, path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
+
+
+def export_clean_catalog(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, fmt: str = "csv") -> DataFrame:
+    """Clean the raw tables, write them under ``root/clean`` (headered CSV by
+    default, or any Spark file format such as ``parquet``), write the status
+    counts and the remaining nulls of clean products under ``root/reports``,
+    and return per table: rows_before, rows_after and n_duplicates of the raw
+    table."""
     clean = cleaning.clean_catalog(raw)
     rows_after = in_parallel(
         {
-            name: (lambda d=df, n=name: observed_write(d, lambda x: write_csv(x, f"{root}/clean/{n}")))
+            name: (lambda d=df, n=name: observed_write(d, lambda x: _write_clean(x, f"{root}/clean/{n}", fmt)))
             for name, df in clean.items()
         }
     )
@@ -89,9 +97,12 @@ def export_clean_catalog(spark: SparkSession, raw: Mapping[str, DataFrame], root
     return stacked.join(after, "table_name").select("table_name", "rows_before", "rows_after", "n_duplicates")
 
 
-def read_clean_export(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The exported clean tables, typed by their clean schemas (timestamps
-    parsed) and bound by header name."""
+def read_clean_export(spark: SparkSession, root: str, fmt: str = "csv") -> dict[str, DataFrame]:
+    """The exported clean tables. CSV is typed by the clean schemas
+    (timestamps parsed) and bound by header name; typed formats are read
+    with the same schemas."""
+    if fmt != "csv":
+        return {name: spark.read.schema(CLEAN_SCHEMAS[name]).format(fmt).load(f"{root}/clean/{name}") for name in CLEAN_TABLES}
     return read_csv_catalog(spark, f"{root}/clean", {name: CLEAN_SCHEMAS[name] for name in CLEAN_TABLES})
 
 

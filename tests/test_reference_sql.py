@@ -26,6 +26,9 @@ CASES = [
     (analytics.monthly_category_revenue, metrics.MONTHLY_CATEGORY_REVENUE_SQL),
     (analytics.monthly_state_revenue, metrics.MONTHLY_STATE_REVENUE_SQL),
     (analytics.category_review_scores, metrics.CATEGORY_REVIEW_SCORES_SQL),
+    (analytics.monthly_seller_revenue, metrics.MONTHLY_SELLER_REVENUE_SQL),
+    (analytics.freight_by_state, metrics.FREIGHT_BY_STATE_SQL),
+    (analytics.review_score_distribution, metrics.REVIEW_SCORE_DISTRIBUTION_SQL),
     (analytics.report_monthly_revenue, reports.REPORT_MONTHLY_REVENUE_SQL),
     (analytics.report_top_categories, reports.REPORT_TOP_CATEGORIES_SQL),
     (analytics.report_top_states, reports.REPORT_TOP_STATES_SQL),
@@ -61,7 +64,7 @@ ORDERED = {
     "monthly_revenue_growth", "top_categories", "category_concentration", "top_states", "payment_methods",
     "delay_vs_review", "top_sellers", "report_monthly_revenue", "report_top_categories", "report_top_states",
     "report_delay_vs_review", "rfm_summary", "report_rfm_segments", "order_status_counts", "table_preview",
-    "monthly_late_share",
+    "monthly_late_share", "review_score_distribution",
 }
 
 

@@ -78,3 +78,10 @@ def test_clean_export_reread_restores_types(spark, tmp_path):
         assert quality.same_rows(back[name], clean[name]).first().equal, name
     assert isinstance(back["shop_orders"].first().order_purchase_timestamp, dt.datetime)
     assert isinstance(back["order_items"].first().price, Decimal)
+
+
+def test_clean_export_as_parquet(spark, tmp_path):
+    raw = read_tables(spark, data_dir("odd"))
+    audit = runs.export_clean_catalog(spark, raw, str(tmp_path), fmt="parquet").collect()
+    back = runs.read_clean_export(spark, str(tmp_path), fmt="parquet")
+    assert {r.table_name: r.rows_after for r in audit} == {n: df.count() for n, df in back.items()}
