@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import geo, metrics, reports, rfm
 from mercato.operators.facts import delivered_item_facts as _facts
+from mercato.schemas import RFM_SUMMARY_SCHEMA
+from mercato.session import job_dir
+from mercato.sources.csv import read_csv_table, write_csv
 from mercato.sources.tables import read_tables
 
 
@@ -162,8 +165,13 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.customer_segments(*_rfm_inputs(spark, folder))
 
 
-def rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_summary(rfm_segments(spark, folder))
+def rfm_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The segment summary, written as CSV with ``segment`` as a column under
+    ``root`` and returned as stored. It has at most six rows, so it is written
+    as one file, which keeps its order."""
+    path = f"{root or job_dir(spark, 'rfm_summary', folder)}/rfm_summary"
+    write_csv(rfm.rfm_summary(rfm_segments(spark, folder)).coalesce(1), path)
+    return read_csv_table(spark, path, RFM_SUMMARY_SCHEMA)
 
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:

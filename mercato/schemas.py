@@ -150,3 +150,27 @@ def _clean_schemas() -> dict[str, T.StructType]:
 
 
 CLEAN_SCHEMAS: dict[str, T.StructType] = _clean_schemas()
+
+
+# The RFM outputs.
+RFM_CUSTOMERS_SCHEMA = _schema(
+    ("customer_unique_id", STRING),
+    ("last_purchase", TIMESTAMP),
+    ("frequency", LONG),
+    ("monetary", MONEY_SUM),
+    ("recency", LONG),
+    ("R", INT),
+    ("M", INT),
+    ("segment", STRING),
+)
+
+RFM_SUMMARY_SCHEMA = _schema(
+    ("segment", STRING),
+    ("customers", LONG),
+    ("avg_recency_days", DOUBLE),
+    ("avg_orders", DOUBLE),
+    ("avg_spend", DOUBLE),
+    ("total_revenue", DOUBLE),
+    ("customers_pct", DOUBLE),
+    ("revenue_pct", DOUBLE),
+)
