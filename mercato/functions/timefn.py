@@ -21,8 +21,23 @@ def floor_days(end: Column, start: Column) -> Column:
 
 
 def month_key(ts: Column) -> Column:
-    """Calendar month of a timestamp as 'yyyy-MM'."""
-    return F.date_format(ts, "yyyy-MM")
+    """Calendar month of a zone-less timestamp as 'yyyy-MM'.
+
+    Built from the year and month fields: formatting would pass the value
+    through the session time zone and move times inside a daylight-saving
+    gap."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+
+
+def timestamp_text(ts: Column) -> Column:
+    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss' text, whatever the
+    session time zone (fractional seconds follow when present)."""
+    return ts.cast(T.StringType())
+
+
+def timestamp_literal(text: str) -> Column:
+    """A zone-less timestamp constant, such as '2017-01-01 00:00:00'."""
+    return F.lit(text).cast(T.TimestampNTZType())
 
 
 def parse_timestamp_text(text: Column, name: str = "value") -> Column:

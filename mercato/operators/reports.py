@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.sqltext import DELIVERED_ITEMS_CTE, LATEST_REVIEWS_CTE, REVIEWED_DELAYS_CTE
-from mercato.functions.timefn import month_key
+from mercato.functions.timefn import month_key, timestamp_literal
 from mercato.operators.facts import DELIVERED, delivered_orders
 from mercato.operators.metrics import CATEGORY_REVENUE_CTE, TOP_N, category_revenue, delay_review_buckets, state_revenue, top_by_revenue
 from mercato.schemas import MONEY_SUM
@@ -17,14 +15,14 @@ FIRST_MONTH = "2017-01"
 LAST_MONTH = "2018-08"
 
 
-def _month_start(month: str) -> dt.datetime:
+def _month_start(month: str) -> str:
     year, mon = (int(p) for p in month.split("-"))
-    return dt.datetime(year, mon, 1)
+    return f"{year:04d}-{mon:02d}-01 00:00:00"
 
 
-def _next_month_start(month: str) -> dt.datetime:
-    start = _month_start(month)
-    return dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+def _next_month_start(month: str) -> str:
+    year, mon = (int(p) for p in month.split("-"))
+    return _month_start(f"{year + mon // 12}-{mon % 12 + 1}")
 
 
 def report_monthly_revenue(
@@ -36,9 +34,7 @@ def report_monthly_revenue(
     reaches the Parquet scan before the join.
     """
     ts = F.col("order_purchase_timestamp")
-    in_range = (ts >= F.lit(_month_start(start)).cast("timestamp_ntz")) & (
-        ts < F.lit(_next_month_start(end)).cast("timestamp_ntz")
-    )
+    in_range = (ts >= timestamp_literal(_month_start(start))) & (ts < timestamp_literal(_next_month_start(end)))
     base = delivered_orders(orders, status).filter(in_range).select("order_id", "order_purchase_timestamp")
     per_order = items.groupBy("order_id").agg(F.sum("price").alias("revenue"))
     return (

@@ -61,3 +61,20 @@ def test_month_range_reaches_the_scan(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(analytics.payment_methods(spark, FOLDER))
     assert "payment_sequential" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [analytics.monthly_revenue_growth, analytics.report_monthly_revenue, analytics.delay_vs_review,
+     analytics.rfm_recency, analytics.monthly_late_share, cleaning.delivery_durations],
+    ids=lambda j: j.__name__,
+)
+def test_session_zone_changes_nothing(spark, job):
+    folder = data_dir("odd")
+    in_utc = job(spark, folder).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        elsewhere = job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(in_utc, elsewhere)
