@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
+# Streaming state (one row per order) lives in RocksDB on local disk rather
+# than in executor memory, and is checkpointed with each batch.
 DEFAULT_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

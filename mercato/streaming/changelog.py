@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,10 +35,12 @@ class ChangelogTable:
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def current(self) -> DataFrame:
-        """The latest row of every key; one shuffle on the key."""
+        """The latest row of every key: one aggregation on the key that
+        combines map-side, so older versions are dropped before the shuffle."""
         log = self.spark.read.parquet(self.path)
-        latest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc()))
-        return log.withColumn("_rank", latest).filter(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN)
+        values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def run_update_stream(
