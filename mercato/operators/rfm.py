@@ -11,6 +11,7 @@ collected to the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -122,12 +123,14 @@ def bin_by_cuts(value: Column, cuts: Column, bins: int = BINS) -> Column:
     return F.when(value.isNotNull(), (F.lit(1) + reduce(lambda a, b: a + b, above)).cast("int"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder: later reads scan
-    the saved rows instead of recomputing joins, and survive lost
-    executors."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and return the stored table, cutting its
+    lineage: later reads scan the saved rows instead of recomputing joins,
+    and survive lost executors. Without ``path`` the table goes to a fresh
+    folder under the shared checkpoint folder."""
+    path = path or f"{shared_dir(df.sparkSession)}/mercato/materialized/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def rfm_scores(recency: DataFrame, bins: int = BINS) -> DataFrame:
