@@ -1,4 +1,4 @@
-"""SQL text for the same exact expressions in DuckDB, used by the reference
+"""SQL text for the same exact expressions in DuckDB, used by the SQL
 queries that the tests compare each DataFrame operator with."""
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def sql_half_even(num: str, den: str, places: int) -> str:
     )
 
 
-# Shared building blocks of the reference queries.
+# Shared building blocks of the SQL statements.
 LATEST_REVIEWS_CTE = """latest_reviews AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (

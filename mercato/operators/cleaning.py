@@ -153,7 +153,7 @@ def clean_catalog(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 
 DELIVERY_DURATIONS_SQL = f"""
 SELECT *, {DELIVERY} AS delivery_days, {DELAY} AS delay_days FROM shop_orders

@@ -100,7 +100,7 @@ def delivered_item_facts(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 
 DELIVERED_ITEM_FACTS_SQL = f"""
 WITH {LATEST_REVIEWS_CTE},

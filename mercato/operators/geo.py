@@ -33,7 +33,7 @@ def seller_centroids(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     return attach_centroids(sellers, "seller_id", "seller_zip_code_prefix", geolocation)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 
 _CENTROIDS = """(SELECT geolocation_zip_code_prefix AS prefix, AVG(geolocation_lat) AS lat, AVG(geolocation_lng) AS lng
   FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1)"""

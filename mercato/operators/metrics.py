@@ -495,7 +495,7 @@ def review_score_distribution(reviews: DataFrame) -> DataFrame:
         "review_score", "reviews", ratio_half_up(F.col("reviews") * 100, total, 1).alias("share_pct")
     ).orderBy("review_score")
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Each constant states a metric directly over the raw tables, in the plain
 # join-then-aggregate form; the tests compare the operators above with it.
 

@@ -129,7 +129,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     return balance.agg(F.count_if(F.col("_net") != 0).alias("_off")).select((F.col("_off") == 0).alias("equal"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 
 
 def _sql_missing(name: str, dtype: T.DataType) -> str:

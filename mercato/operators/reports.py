@@ -72,7 +72,7 @@ def report_rfm_segments(summary: DataFrame) -> DataFrame:
     return summary.select("segment", "customers", "total_revenue")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 
 
 REPORT_MONTHLY_REVENUE_SQL = f"""

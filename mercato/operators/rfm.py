@@ -246,7 +246,7 @@ def approx_rfm_score_cuts(recency: DataFrame, bins: int = BINS, accuracy: int =
     return rows.select("row.measure", "row.cut", "row.value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Direct statements of the RFM results over the raw tables, using a global
 # rank for the quintile bins; the tests compare the operators above with them.
 

@@ -1,4 +1,5 @@
-"""Every operator against its reference SQL in DuckDB over the same tables."""
+"""Every operator against the SQL statement of its result, run in DuckDB over
+the same tables."""
 
 import pytest
 
@@ -70,7 +71,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_sql_statement(spark, scale, job, sql):
     folder = data_dir(scale)
     got = job(spark, folder)
     result = duckdb_over(folder).execute(sql)
