@@ -127,28 +127,31 @@ def load_and_verify(spark: SparkSession, store, tables: Mapping[str, DataFrame])
     return _counts_frame(spark, rows, "table_name string, rows_written bigint, rows_stored bigint, matches boolean")
 
 
-def clean_tables_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def clean_tables_load(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
     """Export the clean tables, re-read the CSV files with typed timestamps,
-    and load them into a Parquet store by full replacement."""
+    and load them into ``store`` (by default a Parquet store under ``root``;
+    a ``BucketedTableStore`` co-locates the order-keyed tables) by full
+    replacement."""
     root = root or job_dir(spark, "clean_tables_load", folder)
     export_clean_catalog(spark, read_tables(spark, folder), root)
-    store = ParquetTableStore(spark, f"{root}/store")
+    store = store or ParquetTableStore(spark, f"{root}/store")
     return load_and_verify(spark, store, read_clean_export(spark, root))
 
 
-def load_verification(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the clean tables into a Parquet store and verify the counts."""
+def load_verification(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
+    """Load the clean tables into ``store`` (default: Parquet under ``root``)
+    and verify the counts."""
     root = root or job_dir(spark, "load_verification", folder)
     clean = cleaning.clean_catalog(read_tables(spark, folder))
-    return load_and_verify(spark, ParquetTableStore(spark, f"{root}/store"), clean)
+    return load_and_verify(spark, store or ParquetTableStore(spark, f"{root}/store"), clean)
 
 
-def table_replace_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def table_replace_sink(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
     """Store every clean table twice in a row; both loads must leave the same
     number of rows: table_name, n_rows_first, n_rows_second."""
     root = root or job_dir(spark, "table_replace_sink", folder)
     clean = cleaning.clean_catalog(read_tables(spark, folder))
-    store = ParquetTableStore(spark, f"{root}/store")
+    store = store or ParquetTableStore(spark, f"{root}/store")
 
     def replace_and_count(name: str, df: DataFrame) -> int:
         store.replace(name, df)
@@ -249,13 +252,15 @@ def chart_data_export(spark: SparkSession, folder: str, root: str | None = None)
 # ---------------------------------------------------------------- full refresh
 
 
-def full_refresh_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Clean and export, load the store, segment customers, export the chart
-    datasets; one row per output: step, dataset, rows."""
+def full_refresh_run(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
+    """Clean and export, load the store (default: Parquet under ``root``),
+    segment customers, export the chart datasets; one row per output: step,
+    dataset, rows."""
     root = root or job_dir(spark, "full_refresh_run", folder)
     raw = read_tables(spark, folder)
     audit = export_clean_catalog(spark, raw, f"{root}/export")
-    loaded = load_and_verify(spark, ParquetTableStore(spark, f"{root}/store"), read_clean_export(spark, f"{root}/export"))
+    store = store or ParquetTableStore(spark, f"{root}/store")
+    loaded = load_and_verify(spark, store, read_clean_export(spark, f"{root}/export"))
     customers = rfm_segmentation_run(spark, folder, f"{root}/rfm")
     charts = write_and_read_back(spark, chart_datasets(spark, folder), f"{root}/charts")
     steps = [

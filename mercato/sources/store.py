@@ -66,3 +66,53 @@ def load_tables(store, tables: Mapping[str, DataFrame]) -> None:
     """Replace every table in ``store``."""
     for name, df in tables.items():
         store.replace(name, df)
+
+
+# Join key of each clean table: tables sharing a key share its buckets.
+BUCKET_KEYS: dict[str, str] = {
+    "shop_orders": "order_id",
+    "order_items": "order_id",
+    "payments": "order_id",
+    "reviews": "order_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+    "geolocation": "geolocation_zip_code_prefix",
+}
+
+
+class BucketedTableStore:
+    """Catalog tables under ``root``, hash-bucketed and sorted by their join
+    key (``BUCKET_KEYS``). Orders, items, payments and reviews share the
+    ``order_id`` buckets, so joins between stored tables on that key need no
+    shuffle. Each load drops and recreates the table."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = "marketplace",
+        buckets: int = 64,
+        batch_rows: int = BATCH_ROWS,
+        keys: Mapping[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.database = database
+        self.buckets = buckets
+        self.batch_rows = batch_rows
+        self.keys = dict(BUCKET_KEYS if keys is None else keys)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+
+    def table(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        writer = df.write.mode("overwrite").option("maxRecordsPerFile", self.batch_rows).option("path", f"{self.root}/{name}")
+        key = self.keys.get(name)
+        if key:
+            writer = writer.bucketBy(self.buckets, key).sortBy(key)
+        writer.format("parquet").saveAsTable(self.table(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.table(name))

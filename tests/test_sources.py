@@ -85,3 +85,21 @@ def test_clean_export_as_parquet(spark, tmp_path):
     audit = runs.export_clean_catalog(spark, raw, str(tmp_path), fmt="parquet").collect()
     back = runs.read_clean_export(spark, str(tmp_path), fmt="parquet")
     assert {r.table_name: r.rows_after for r in audit} == {n: df.count() for n, df in back.items()}
+
+
+def test_bucketed_store_joins_orders_without_shuffle(spark, tmp_path):
+    from mercato.sources.store import BucketedTableStore
+
+    store = BucketedTableStore(spark, str(tmp_path / "bucketed"), database="test_store", buckets=4)
+    clean = cleaning.clean_catalog(read_tables(spark, data_dir("odd")))
+    first = runs.load_and_verify(spark, store, {n: clean[n] for n in ("shop_orders", "order_items", "reviews")}).collect()
+    second = runs.load_and_verify(spark, store, {n: clean[n] for n in ("shop_orders", "order_items", "reviews")}).collect()
+    assert first == second and all(r.matches for r in second)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.read("shop_orders").join(store.read("order_items"), "order_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.count() == clean["order_items"].join(clean["shop_orders"], "order_id").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
