@@ -16,7 +16,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import cleaning, quality, rfm
+from mercato.operators import cleaning, quality, reports, rfm
 from mercato.operators.facts import delivered_item_facts as _facts
 from mercato.plans import analytics
 from mercato.schemas import CLEAN_SCHEMAS, CLEAN_TABLES, RAW_SCHEMAS
@@ -232,14 +232,18 @@ def rfm_segmentation_run(spark: SparkSession, folder: str, root: str | None = No
 # ---------------------------------------------------------------- chart datasets
 
 
-def chart_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five datasets behind the charts."""
+def chart_datasets(spark: SparkSession, folder: str, segments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five datasets behind the charts. ``segments`` are per-person RFM
+    rows already computed and stored; without them they are computed."""
+    summary = rfm.rfm_summary(segments) if segments is not None else None
     return {
         "monthly_revenue": analytics.report_monthly_revenue(spark, folder),
         "top_categories": analytics.report_top_categories(spark, folder),
         "top_states": analytics.report_top_states(spark, folder),
         "delay_vs_review": analytics.report_delay_vs_review(spark, folder),
-        "rfm_segments": analytics.report_rfm_segments(spark, folder),
+        "rfm_segments": (
+            reports.report_rfm_segments(summary) if summary is not None else analytics.report_rfm_segments(spark, folder)
+        ),
     }
 
 
@@ -262,7 +266,7 @@ def full_refresh_run(spark: SparkSession, folder: str, root: str | None = None,
     store = store or ParquetTableStore(spark, f"{root}/store")
     loaded = load_and_verify(spark, store, read_clean_export(spark, f"{root}/export"))
     customers = rfm_segmentation_run(spark, folder, f"{root}/rfm")
-    charts = write_and_read_back(spark, chart_datasets(spark, folder), f"{root}/charts")
+    charts = write_and_read_back(spark, chart_datasets(spark, folder, customers), f"{root}/charts")
     steps = [
         audit.select(F.lit("clean_export").alias("step"), F.col("table_name").alias("dataset"), F.col("rows_after").alias("rows")),
         loaded.select(F.lit("load").alias("step"), F.col("table_name").alias("dataset"), F.col("rows_stored").alias("rows")),
