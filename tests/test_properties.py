@@ -1,5 +1,6 @@
 """Property tests: exact quintile bins and exact rounding against brute force."""
 
+import datetime as dt
 import math
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mercato.functions.rounding import ratio_half_even, ratio_half_up
+from mercato.functions.timefn import floor_days
 from mercato.operators import rfm
 
 
@@ -48,3 +50,14 @@ def _exact(n, d, places, mode):
     if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and (mode == ROUND_HALF_UP or whole % 2 == 1)):
         whole += 1
     return Decimal(whole if f >= 0 else -whole).scaleb(-places)
+
+
+stamps = st.datetimes(min_value=dt.datetime(2015, 1, 1), max_value=dt.datetime(2020, 12, 31))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(stamps, stamps), min_size=1, max_size=40))
+def test_floor_days_matches_elapsed_time_floor(spark, pairs):
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r.d for r in df.select(floor_days(F.col("b"), F.col("a")).alias("d")).collect()]
+    assert got == [(b - a) // dt.timedelta(days=1) for a, b in pairs]
