@@ -78,3 +78,26 @@ def test_session_zone_changes_nothing(spark, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(in_utc, elsewhere)
+
+
+PLAIN_JOBS = [j for j in JOBS if j.__name__ not in ("rfm_summary", "report_rfm_segments")] + [
+    getattr(cleaning, n)
+    for n in dir(cleaning)
+    if not n.startswith("_") and callable(getattr(cleaning, n))
+    and getattr(getattr(cleaning, n), "__module__", "") == cleaning.__name__ and n != "raw_catalog_profile"
+]
+
+
+@pytest.mark.parametrize("job", PLAIN_JOBS, ids=[j.__name__ for j in PLAIN_JOBS])
+def test_single_partition_exchanges_only_move_aggregates(spark, job):
+    """Rows reach one task only after an aggregation has combined them."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = job(spark, FOLDER)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "Aggregate" in lines[i + 1], (line, lines[i + 1])
