@@ -10,12 +10,11 @@ stored are counted by reading the output back.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.concurrency import in_parallel
 from mercato.operators import cleaning, quality, reports, rfm
 from mercato.operators.facts import delivered_item_facts as _facts
 from mercato.plans import analytics
@@ -26,20 +25,6 @@ from mercato.sources.sql import PERSON_RFM_SQL, run_sql
 from mercato.sources.store import ParquetTableStore
 from mercato.sources.tables import read_tables
 
-T = TypeVar("T")
-
-# Independent table writes that run at once.
-PARALLEL_WRITES = 4
-
-
-def in_parallel(tasks: Mapping[str, Callable[[], T]], workers: int = PARALLEL_WRITES) -> dict[str, T]:
-    """Run independent Spark jobs from several threads, so small tables do
-    not leave the cluster idle while one job finishes; results by name, in
-    the order given."""
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: futures[name].result() for name in tasks}
-
 
 def observed_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``df`` and return how many rows it wrote."""

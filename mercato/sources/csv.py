@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.concurrency import in_parallel
 from mercato.functions.timefn import parse_timestamp_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -51,8 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_csv_catalog(catalog: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Write each table to ``root/<name>``; returns the paths by name."""
     paths = {name: f"{root.rstrip('/')}/{name}" for name in catalog}
-    for name, df in catalog.items():
-        write_csv(df, paths[name])
+    in_parallel({name: (lambda d=df, p=paths[name]: write_csv(d, p)) for name, df in catalog.items()})
     return paths
 
 
