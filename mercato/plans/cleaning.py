@@ -70,5 +70,5 @@ def raw_catalog_profile(spark: SparkSession, folder: str, preview_rows: int = 2)
     raw = read_tables(spark, folder)
     for name, df in raw.items():
         print(f"--- {name}")
-        quality.table_preview(df, df.columns[0], preview_rows).show(truncate=40, vertical=False)
+        quality.table_preview(df, df.columns, preview_rows).show(truncate=40, vertical=False)
     return quality.catalog_profile(raw)
