@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.schemas import RAW_SCHEMAS
 
 BATCH_COLUMN = "_batch"
+SNAPSHOT_COLUMN = "upto"
+
+# Batches between snapshots of a changelog table.
+COMPACT_EVERY = 100
 
 
 def raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,38 +29,76 @@ def raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger:
 
 class ChangelogTable:
     """Rows keyed by ``keys``; each micro-batch appends its updated rows under
-    ``path/_batch=<id>``, replacing that folder if the batch is replayed."""
+    ``path/_batch=<id>``, replacing that folder if the batch is replayed.
+
+    ``compact`` writes the current rows as a snapshot, ``<path>_snapshots/
+    upto=<id>``; reads then take the newest snapshot plus only the batches
+    after it (pruned by the batch partition), so reading does not slow down
+    as the log grows. Nothing is deleted."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.keys = list(keys)
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def _latest_snapshot(self) -> int | None:
+        try:
+            found = self.spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None
+        return found.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+    def _log(self) -> DataFrame:
+        log = self.spark.read.parquet(self.path)
+        upto = self._latest_snapshot()
+        if upto is None:
+            return log
+        snapshot = self.spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
+        recent = log.filter(F.col(BATCH_COLUMN) > F.lit(upto))
+        return recent.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(upto)))
+
     def current(self) -> DataFrame:
         """The latest row of every key: one aggregation on the key that
         combines map-side, so older versions are dropped before the shuffle."""
-        log = self.spark.read.parquet(self.path)
+        log = self._log()
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def compact(self) -> int | None:
+        """Snapshot the current rows up to the newest batch; returns its id."""
+        upto = self.spark.read.parquet(self.path).agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            return None
+        rows = self.current()
+        rows.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
+        return upto
+
 
 def run_update_stream(
-    updates: DataFrame, table: ChangelogTable, checkpoint: str, available_now: bool = True
+    updates: DataFrame,
+    table: ChangelogTable,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into ``table``.
+    """Run a streaming aggregation in update mode into ``table``, compacting
+    it every ``compact_every`` batches.
 
     With ``available_now`` the query processes everything that has arrived
     and stops; otherwise it keeps running and the caller owns it.
     """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(table.write_batch)
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:

@@ -90,3 +90,21 @@ def test_geolocation_centroids_stream(spark, tmp_path, odd):
     got = run_twice(tmp_path, {"g": odd("geolocation")},
                     lambda p, r: jobs.stream_geolocation_centroids(spark, p["g"], r, max_files_per_trigger=1))
     assert_same_rows(got.collect(), cleaning.geolocation_centroids(odd("geolocation")).collect())
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path, odd):
+    from mercato.streaming.changelog import ChangelogTable
+
+    reviews = odd("reviews")
+    files = split_in_order(reviews, str(tmp_path / "staging"))
+    path = land(spark, files, str(tmp_path / "landing"), range(2))
+    root = str(tmp_path / "job")
+    jobs.stream_latest_reviews(spark, path, root, max_files_per_trigger=1)
+    table = jobs.latest_reviews_table(spark, root)
+    before = table.current().collect()
+    assert table.compact() is not None
+    assert_same_rows(table.current().collect(), before)
+    land(spark, files, str(tmp_path / "landing"), range(2, PIECES))
+    got = jobs.stream_latest_reviews(spark, path, root, max_files_per_trigger=1)
+    assert_same_rows(got.collect(), cleaning.latest_review_per_order(reviews).collect())
+    assert isinstance(table, ChangelogTable)
