@@ -26,6 +26,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # splittable, so a large file is scanned by many tasks.
 MULTI_LINE_TABLES = frozenset({"reviews"})
 
+# Field texts read as missing values: the tokens that common CSV tools write
+# for a missing value (pandas' default NA tokens, less the empty string,
+# which is handled below).
+MISSING_TOKENS: tuple[str, ...] = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # A quoted empty field is read as this marker and turned back into an empty
 # string, so that empty text and a missing value (an empty unquoted field)
 # stay apart.
@@ -56,8 +64,11 @@ def write_csv_catalog(catalog: Mapping[str, DataFrame], root: str) -> dict[str,
     return paths
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A headered CSV dataset with every field as text, nulls for empty fields."""
+def read_csv_text(
+    spark: SparkSession, path: str, multi_line: bool = True, missing_tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
+    """A headered CSV dataset with every field as text: empty fields and
+    ``missing_tokens`` become nulls, quoted empty fields empty strings."""
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
@@ -67,9 +78,16 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return raw.select(
-        *[F.when(F.col(f"`{c}`") == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
-    )
+    tokens = [F.lit(t) for t in missing_tokens]
+
+    def field(c: str):
+        text = F.col(f"`{c}`")
+        missing = text.isin(*tokens) if tokens else F.lit(False)
+        return (
+            F.when(text == F.lit(_EMPTY_MARKER), F.lit("")).when(missing, F.lit(None).cast("string")).otherwise(text).alias(c)
+        )
+
+    return raw.select(*[field(c) for c in raw.columns])
 
 
 def _typed(name: str, dtype: T.DataType):

@@ -103,3 +103,15 @@ def test_bucketed_store_joins_orders_without_shuffle(spark, tmp_path):
         assert joined.count() == clean["order_items"].join(clean["shop_orders"], "order_id").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_missing_value_tokens_read_as_null(spark, tmp_path):
+    from mercato.sources.csv import read_csv_text
+
+    path = tmp_path / "t"
+    path.mkdir()
+    (path / "part.csv").write_text('k,v\na,NA\nb,NULL\nc,""\nd,\ne,NAB\n')
+    got = {r.k: r.v for r in read_csv_text(spark, str(path)).collect()}
+    assert got == {"a": None, "b": None, "c": "", "d": None, "e": "NAB"}
+    kept = {r.k: r.v for r in read_csv_text(spark, str(path), missing_tokens=()).collect()}
+    assert kept["a"] == "NA" and kept["b"] == "NULL"
