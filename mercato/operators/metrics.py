@@ -31,22 +31,23 @@ TOP_N = 10
 ON_TIME_MAX_DAYS = 0
 SHORT_DELAY_MAX_DAYS = 7
 
-# Labels of the delivery-delay buckets, sorted as they are to be shown.
-ON_TIME_LABEL = "1. On time / early"
-SHORT_DELAY_LABEL = "2. Late 1-7 days"
-LONG_DELAY_LABEL = "3. Late 8+ days"
+def bucket_labels(on_time_max: int = ON_TIME_MAX_DAYS, short_max: int = SHORT_DELAY_MAX_DAYS) -> tuple[str, str, str]:
+    """Labels of the three delay buckets, numbered so they sort in order:
+    '1. On time / early', '2. Late 1-7 days', '3. Late 8+ days' by default."""
+    first = "1. On time / early" if on_time_max == 0 else f"1. Up to {on_time_max} days late"
+    return first, f"2. Late {on_time_max + 1}-{short_max} days", f"3. Late {short_max + 1}+ days"
 
 
-def _money(c: Column) -> Column:
-    return c.cast(MONEY_SUM)
+ON_TIME_LABEL, SHORT_DELAY_LABEL, LONG_DELAY_LABEL = bucket_labels()
 
 
 def delay_bucket(delay_days: Column, on_time_max: int = ON_TIME_MAX_DAYS, short_max: int = SHORT_DELAY_MAX_DAYS) -> Column:
     """Bucket label of a delay in whole days; null stays null."""
+    on_time, short, long = bucket_labels(on_time_max, short_max)
     return (
-        F.when(delay_days <= on_time_max, F.lit(ON_TIME_LABEL))
-        .when(delay_days <= short_max, F.lit(SHORT_DELAY_LABEL))
-        .when(delay_days.isNotNull(), F.lit(LONG_DELAY_LABEL))
+        F.when(delay_days <= on_time_max, F.lit(on_time))
+        .when(delay_days <= short_max, F.lit(short))
+        .when(delay_days.isNotNull(), F.lit(long))
     )
 
 
@@ -325,27 +326,45 @@ def payment_installment_mix(payments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- delay and reviews
 
 
-def reviewed_delays(orders: DataFrame, reviews: DataFrame, status: str = DELIVERED) -> DataFrame:
+def reviewed_delays(
+    orders: DataFrame,
+    reviews: DataFrame,
+    status: str = DELIVERED,
+    on_time_max: int = ON_TIME_MAX_DAYS,
+    short_max: int = SHORT_DELAY_MAX_DAYS,
+) -> DataFrame:
     """Delivered orders with a known delay joined to their latest review:
     ``order_id``, ``customer_id``, purchase time, ``delay_days``,
     ``review_score`` and ``delivery_bucket``."""
     base = order_delay(delivered_orders(orders, status)).filter(F.col("delay_days").isNotNull())
     joined = base.join(latest_review_scores(reviews), "order_id")
-    return joined.withColumn("delivery_bucket", delay_bucket(F.col("delay_days")))
+    return joined.withColumn("delivery_bucket", delay_bucket(F.col("delay_days"), on_time_max, short_max))
 
 
-def delay_review_buckets(orders: DataFrame, reviews: DataFrame, status: str = DELIVERED) -> DataFrame:
+def delay_review_buckets(
+    orders: DataFrame,
+    reviews: DataFrame,
+    status: str = DELIVERED,
+    on_time_max: int = ON_TIME_MAX_DAYS,
+    short_max: int = SHORT_DELAY_MAX_DAYS,
+) -> DataFrame:
     """Unrounded core: rows, score sum and score count per delay bucket."""
-    return reviewed_delays(orders, reviews, status).groupBy("delivery_bucket").agg(
+    return reviewed_delays(orders, reviews, status, on_time_max, short_max).groupBy("delivery_bucket").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("review_score").alias("_score"),
         F.count("review_score").alias("_scored"),
     )
 
 
-def delay_vs_review(orders: DataFrame, reviews: DataFrame, status: str = DELIVERED) -> DataFrame:
+def delay_vs_review(
+    orders: DataFrame,
+    reviews: DataFrame,
+    status: str = DELIVERED,
+    on_time_max: int = ON_TIME_MAX_DAYS,
+    short_max: int = SHORT_DELAY_MAX_DAYS,
+) -> DataFrame:
     """Orders and mean review score (2 places) per delivery-delay bucket."""
-    return delay_review_buckets(orders, reviews, status).select(
+    return delay_review_buckets(orders, reviews, status, on_time_max, short_max).select(
         "delivery_bucket", "orders", ratio_half_up(F.col("_score"), F.col("_scored"), 2).alias("avg_review_score")
     ).orderBy("delivery_bucket")
 

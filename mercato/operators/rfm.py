@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ from mercato.session import shared_dir
 
 BINS = 5
 
-# Segment rules, first match wins: (name, needs repeat buyer, min R, min M, max R).
+# Segment names.
 CHAMPIONS = "Champions"
 LOYAL = "Loyal"
 RECENT_ONE_TIME = "Recent One-Time"
@@ -36,6 +37,28 @@ LOST = "Lost"
 NEED_ATTENTION = "Need Attention"
 
 
+@dataclass(frozen=True)
+class SegmentRule:
+    """A segment and the bounds a person must meet; ``None`` means no bound."""
+
+    segment: str
+    min_frequency: int | None = None
+    min_r: int | None = None
+    min_m: int | None = None
+    max_r: int | None = None
+
+
+# The segment rules in order; the first that matches wins, and persons that
+# match none are NEED_ATTENTION.
+SEGMENT_RULES: tuple[SegmentRule, ...] = (
+    SegmentRule(CHAMPIONS, min_frequency=2, min_r=4),
+    SegmentRule(LOYAL, min_frequency=2),
+    SegmentRule(RECENT_ONE_TIME, min_r=4),
+    SegmentRule(HIGH_VALUE_AT_RISK, min_m=4),
+    SegmentRule(LOST, max_r=2),
+)
+
+
 def rfm_base(orders: DataFrame, customers: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Per person with a delivered item: latest purchase, delivered orders and
     total spend (freight excluded)."""
@@ -149,22 +172,36 @@ def rfm_scores(recency: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
-def segment_label(frequency: Column, r: Column, m: Column) -> Column:
-    """The first matching segment rule."""
-    repeat = frequency >= 2
-    return (
-        F.when(repeat & (r >= 4), F.lit(CHAMPIONS))
-        .when(repeat, F.lit(LOYAL))
-        .when(r >= 4, F.lit(RECENT_ONE_TIME))
-        .when(m >= 4, F.lit(HIGH_VALUE_AT_RISK))
-        .when(r <= 2, F.lit(LOST))
-        .otherwise(F.lit(NEED_ATTENTION))
-    )
-
-
-def rfm_segments(scores: DataFrame) -> DataFrame:
-    """Add the ``segment`` label."""
-    return scores.withColumn("segment", segment_label(F.col("frequency"), F.col("R"), F.col("M")))
+def segment_label(
+    frequency: Column,
+    r: Column,
+    m: Column,
+    rules: tuple[SegmentRule, ...] = SEGMENT_RULES,
+    otherwise: str = NEED_ATTENTION,
+) -> Column:
+    """The segment of the first matching rule, else ``otherwise``."""
+
+    def matches(rule: SegmentRule) -> Column:
+        tests = [F.lit(True)]
+        if rule.min_frequency is not None:
+            tests.append(frequency >= rule.min_frequency)
+        if rule.min_r is not None:
+            tests.append(r >= rule.min_r)
+        if rule.min_m is not None:
+            tests.append(m >= rule.min_m)
+        if rule.max_r is not None:
+            tests.append(r <= rule.max_r)
+        return reduce(lambda a, b: a & b, tests)
+
+    label = F.lit(otherwise)
+    for rule in reversed(rules):
+        label = F.when(matches(rule), F.lit(rule.segment)).otherwise(label)
+    return label
+
+
+def rfm_segments(scores: DataFrame, rules: tuple[SegmentRule, ...] = SEGMENT_RULES) -> DataFrame:
+    """Add the ``segment`` label by the first matching rule."""
+    return scores.withColumn("segment", segment_label(F.col("frequency"), F.col("R"), F.col("M"), rules))
 
 
 def customer_segments(orders: DataFrame, customers: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:

@@ -190,3 +190,16 @@ def test_null_profile_counts_nan(spark):
     df = spark.createDataFrame([(float("nan"), "x"), (None, ""), (1.0, None)], "d double, s string")
     got = {(r.column_name, r.n_nulls) for r in quality.null_profile({"t": df}).collect()}
     assert got == {("d", 2), ("s", 1)}
+
+
+def test_delay_bounds_are_parameters(spark):
+    est = "2017-01-20 00:00:00"
+    days = {"a": 0, "b": 2, "c": 3, "d": 10, "e": 11, "f": -4}
+    orders = make(
+        spark,
+        "shop_orders",
+        [order(k, delivered=(dt.datetime(2017, 1, 20) + dt.timedelta(days=v)).isoformat(sep=" "), estimated=est) for k, v in days.items()],
+    )
+    reviews = make(spark, "reviews", [review(f"r{k}", k, 3) for k in days])
+    got = {r.delivery_bucket: r.orders for r in metrics.delay_vs_review(orders, reviews, on_time_max=2, short_max=10).collect()}
+    assert got == {"1. Up to 2 days late": 3, "2. Late 3-10 days": 2, "3. Late 11+ days": 1}
