@@ -60,10 +60,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable output folder for ``job`` run over the tables in ``source``.
+    """The default output folder of ``job`` over the tables in ``source``.
 
-    Reruns over the same source land in the same folder and replace what an
-    earlier run wrote there.
+    Reruns within one Spark application land in the same folder and replace
+    what an earlier run wrote there; separate applications get separate
+    folders, so they never overwrite each other. Pass an explicit output
+    root to replace the output of an earlier application.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/mercato/{job}/{digest}"
+    app = spark.conf.get("spark.app.id", None) or "app"
+    return f"{shared_dir(spark)}/mercato/{job}/{app}/{digest}"
