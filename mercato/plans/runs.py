@@ -244,13 +244,22 @@ def chart_data_export(spark: SparkSession, folder: str, root: str | None = None)
 def full_refresh_run(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
     """Clean and export, load the store (default: Parquet under ``root``),
     segment customers, export the chart datasets; one row per output: step,
-    dataset, rows."""
+    dataset, rows. Every step replaces its outputs, so a run stopped at any
+    point is rerun from the start."""
     root = root or job_dir(spark, "full_refresh_run", folder)
     raw = read_tables(spark, folder)
     audit = export_clean_catalog(spark, raw, f"{root}/export")
     store = store or ParquetTableStore(spark, f"{root}/store")
-    loaded = load_and_verify(spark, store, read_clean_export(spark, f"{root}/export"))
-    customers = rfm_segmentation_run(spark, folder, f"{root}/rfm")
+    # Loading the export and segmenting customers do not depend on each
+    # other, so they run as concurrent jobs; the charts use the stored
+    # segments.
+    done = in_parallel(
+        {
+            "load": lambda: load_and_verify(spark, store, read_clean_export(spark, f"{root}/export")),
+            "rfm": lambda: rfm_segmentation_run(spark, folder, f"{root}/rfm"),
+        }
+    )
+    loaded, customers = done["load"], done["rfm"]
     charts = write_and_read_back(spark, chart_datasets(spark, folder, customers), f"{root}/charts")
     steps = [
         audit.select(F.lit("clean_export").alias("step"), F.col("table_name").alias("dataset"), F.col("rows_after").alias("rows")),
