@@ -101,3 +101,36 @@ def test_single_partition_exchanges_only_move_aggregates(spark, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "Aggregate" in lines[i + 1], (line, lines[i + 1])
+
+
+def test_a_seller_with_a_third_of_items_is_split(spark):
+    """A join key holding a third of the item rows is spread over several
+    tasks by adaptive execution instead of landing in one."""
+    from mercato.operators.facts import delivered_item_facts
+    from mercato.sources.tables import read_tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        t = read_tables(spark, FOLDER)
+        hot = t["sellers"].orderBy("seller_id").first().seller_id
+        third = F.pmod(F.hash("order_id"), F.lit(3)) == 0
+        items = t["order_items"].withColumn("seller_id", F.when(third, F.lit(hot)).otherwise(F.col("seller_id")))
+        facts = delivered_item_facts(
+            t["shop_orders"], items, t["customers"], t["products"], t["category_translation"], t["sellers"], t["reviews"]
+        )
+        rows = facts.collect()
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert any("SortMergeJoin(skew=true) [seller_id" in line for line in plan.splitlines())
+    assert len(rows) == items.join(t["shop_orders"].filter(F.col("order_status") == "delivered"), "order_id").count()
