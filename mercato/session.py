@@ -23,17 +23,33 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# Settings for large clusters: scan splits and shuffle partitions sized so a
+# task's partition fits in executor memory, with many initial shuffle
+# partitions that adaptive execution coalesces to the advisory size.
+SCALE_CONF: dict[str, str] = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(
     app_name: str = "mercato",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    at_scale: bool = False,
 ) -> SparkSession:
-    """Create or reuse a session with the defaults above."""
+    """Create or reuse a session with the defaults above, plus ``SCALE_CONF``
+    when ``at_scale``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if at_scale:
+        settings.update(SCALE_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -61,6 +61,10 @@ class JdbcTableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties=self.properties)
 
+    def query(self, text: str) -> DataFrame:
+        """The result of SQL ``text`` run by the database."""
+        return self.spark.read.format("jdbc").option("url", self.url).option("query", text).options(**self.properties).load()
+
 
 def load_tables(store, tables: Mapping[str, DataFrame]) -> None:
     """Replace every table in ``store``."""
