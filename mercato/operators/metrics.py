@@ -20,10 +20,11 @@ from mercato.functions.sqltext import (
     PRODUCT_CATEGORY_CTE,
     REVIEWED_DELAYS_CTE,
     sql_cents,
+    sql_floor_days,
     sql_half_up,
 )
 from mercato.functions.timefn import floor_days, month_key
-from mercato.operators.cleaning import latest_review_scores, product_categories
+from mercato.operators.cleaning import latest_review_scores, product_categories, review_rank
 from mercato.operators.facts import DELIVERED, delivered_items, delivered_orders, order_delay, order_revenue
 from mercato.schemas import MONEY_SUM
 
@@ -518,6 +519,58 @@ def review_score_distribution(reviews: DataFrame) -> DataFrame:
         "review_score", "reviews", ratio_half_up(F.col("reviews") * 100, total, 1).alias("share_pct")
     ).orderBy("review_score")
 
+
+def state_flow_delays(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, status: str = DELIVERED
+) -> DataFrame:
+    """Per route from seller state to customer state: delivered orders with a
+    known delay, their mean delay in days (2 places) and late share (1 place).
+    An order shipped from two states counts on both routes.
+
+    Items shrink to distinct (order, seller) pairs before the seller join, so
+    a seller with many items joins once per order."""
+    delay = floor_days(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
+    base = (
+        delivered_orders(orders, status)
+        .select("order_id", "customer_id", delay.alias("delay_days"))
+        .filter(F.col("delay_days").isNotNull())
+    )
+    pairs = items.select("order_id", "seller_id").distinct()
+    routes = (
+        pairs.join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .select("order_id", "seller_state")
+        .distinct()
+        .join(base, "order_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    per_route = routes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("delay_days").alias("_delay"),
+        F.count_if(F.col("delay_days") >= 1).alias("_late"),
+    )
+    return per_route.select(
+        "seller_state",
+        "customer_state",
+        "orders",
+        ratio_half_up(F.col("_delay"), F.col("orders"), 2).alias("avg_delay_days"),
+        ratio_half_up(F.col("_late") * 100, F.col("orders"), 1).alias("late_pct"),
+    ).orderBy("seller_state", "customer_state")
+
+
+def review_answer_days(reviews: DataFrame) -> DataFrame:
+    """Per review score over the latest review of each order that was
+    answered: reviews and the mean floored days from creation to answer
+    (2 places)."""
+    latest = reviews.groupBy("order_id").agg(F.max(review_rank()).alias("_latest"))
+    answered = latest.select(
+        F.col("_latest.review_score").alias("review_score"),
+        floor_days(F.col("_latest.review_answer_timestamp"), F.col("_latest.review_creation_date")).alias("days"),
+    ).filter(F.col("days").isNotNull())
+    per_score = answered.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.sum("days").alias("_days"))
+    return per_score.select(
+        "review_score", "reviews", ratio_half_up(F.col("_days"), F.col("reviews"), 2).alias("avg_answer_days")
+    ).orderBy("review_score")
+
 # ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Each constant states a metric directly over the raw tables, in the plain
 # join-then-aggregate form; the tests compare the operators above with it.
@@ -709,3 +762,27 @@ SELECT review_score, CAST(COUNT(*) AS BIGINT) AS reviews,
        {sql_half_up('COUNT(*) * 100', 'SUM(COUNT(*)) OVER ()', 1)} AS share_pct
 FROM latest_reviews GROUP BY review_score ORDER BY review_score
 """
+
+STATE_FLOW_DELAYS_SQL = f"""
+WITH routes AS (
+  SELECT DISTINCT o.order_id, s.seller_state, c.customer_state, {DELAY} AS delay_days
+  FROM shop_orders o
+  JOIN order_items i ON i.order_id = o.order_id
+  JOIN sellers s ON s.seller_id = i.seller_id
+  JOIN customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status = 'delivered' AND {DELAY} IS NOT NULL)
+SELECT seller_state, customer_state, CAST(COUNT(*) AS BIGINT) AS orders,
+       {sql_half_up('SUM(delay_days)', 'COUNT(*)', 2)} AS avg_delay_days,
+       {sql_half_up('COUNT(*) FILTER (WHERE delay_days >= 1) * 100', 'COUNT(*)', 1)} AS late_pct
+FROM routes GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REVIEW_ANSWER_DAYS_SQL = f"""
+WITH {LATEST_REVIEWS_CTE},
+answered AS (
+  SELECT review_score, {sql_floor_days('review_answer_timestamp', 'review_creation_date')} AS days
+  FROM latest_reviews WHERE review_answer_timestamp IS NOT NULL)
+SELECT review_score, CAST(COUNT(*) AS BIGINT) AS reviews,
+       {sql_half_up('SUM(days)', 'COUNT(*)', 2)} AS avg_answer_days
+FROM answered GROUP BY review_score ORDER BY review_score
+"""

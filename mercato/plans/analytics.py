@@ -113,6 +113,14 @@ def review_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.review_score_distribution(*_t(spark, folder, "reviews"))
 
 
+def state_flow_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.state_flow_delays(*_t(spark, folder, "shop_orders", "order_items", "sellers", "customers"))
+
+
+def review_answer_days(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.review_answer_days(*_t(spark, folder, "reviews"))
+
+
 def customer_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return geo.customer_centroids(*_t(spark, folder, "customers", "geolocation"))
 

@@ -30,6 +30,8 @@ CASES = [
     (analytics.monthly_seller_revenue, metrics.MONTHLY_SELLER_REVENUE_SQL),
     (analytics.freight_by_state, metrics.FREIGHT_BY_STATE_SQL),
     (analytics.review_score_distribution, metrics.REVIEW_SCORE_DISTRIBUTION_SQL),
+    (analytics.state_flow_delays, metrics.STATE_FLOW_DELAYS_SQL),
+    (analytics.review_answer_days, metrics.REVIEW_ANSWER_DAYS_SQL),
     (analytics.report_monthly_revenue, reports.REPORT_MONTHLY_REVENUE_SQL),
     (analytics.report_top_categories, reports.REPORT_TOP_CATEGORIES_SQL),
     (analytics.report_top_states, reports.REPORT_TOP_STATES_SQL),
