@@ -17,6 +17,9 @@ SNAPSHOT_COLUMN = "upto"
 # Batches between snapshots of a changelog table.
 COMPACT_EVERY = 100
 
+# How often a continuously running stream looks for new files.
+TRIGGER_INTERVAL = "30 seconds"
+
 
 def raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw table ``name`` read as a stream of Parquet files arriving at
@@ -90,7 +93,8 @@ def run_update_stream(
     it every ``compact_every`` batches.
 
     With ``available_now`` the query processes everything that has arrived
-    and stops; otherwise it keeps running and the caller owns it.
+    and stops; otherwise it keeps running (find it in ``spark.streams``)
+    after processing what has arrived so far.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -99,8 +103,10 @@ def run_update_stream(
             table.compact()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query

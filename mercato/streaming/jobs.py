@@ -10,28 +10,36 @@ from mercato.functions.timefn import floor_days, month_key
 from mercato.operators.cleaning import delivery_durations, review_rank, review_rank_type
 from mercato.operators.metrics import delay_bucket
 from mercato.schemas import MONEY_SUM, RAW_SCHEMAS
-from mercato.streaming.changelog import ChangelogTable, raw_stream, run_update_stream
+from mercato.streaming.changelog import TRIGGER_INTERVAL, ChangelogTable, raw_stream, run_update_stream
 
 _REVIEW_COLUMNS = RAW_SCHEMAS["reviews"].fieldNames()
 
 
 def stream_clean_orders(
-    spark: SparkSession, orders_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    orders_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Clean orders as they arrive into a Parquet table at ``root/clean``.
 
     Cleaning is row by row, so the file sink's commit log gives exactly-once
-    output across stops and restarts; late rows are ordinary rows."""
+    output across stops and restarts; late rows are ordinary rows. With
+    ``continuous`` the stream keeps running after the call."""
     orders = raw_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
-    query = (
+    writer = (
         delivery_durations(orders)
         .writeStream.format("parquet")
         .option("path", f"{root}/clean")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=TRIGGER_INTERVAL) if continuous else writer.trigger(availableNow=True)
+    query = writer.start()
+    if continuous:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()
     return spark.read.parquet(f"{root}/clean")
 
 
@@ -40,7 +48,11 @@ def latest_reviews_table(spark: SparkSession, root: str) -> ChangelogTable:
 
 
 def stream_latest_reviews(
-    spark: SparkSession, reviews_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    reviews_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Keep each order's latest review as reviews arrive, in any order.
 
@@ -49,7 +61,7 @@ def stream_latest_reviews(
     reviews = raw_stream(spark, reviews_path, "reviews", max_files_per_trigger)
     latest = reviews.groupBy("order_id").agg(F.max(review_rank(_REVIEW_COLUMNS)).alias("_latest"))
     table = latest_reviews_table(spark, root)
-    run_update_stream(latest, table, f"{root}/checkpoint")
+    run_update_stream(latest, table, f"{root}/checkpoint", available_now=not continuous)
     current = table.current()
     return current.select(
         *[F.col(c) if c == "order_id" else F.col(f"_latest.{c}").alias(c) for c in _REVIEW_COLUMNS]
@@ -57,7 +69,12 @@ def stream_latest_reviews(
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, orders_path: str, items_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    orders_path: str,
+    items_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Monthly delivered revenue kept current as orders and items arrive in
     any order. State is one row per order: its status and month from the
@@ -78,7 +95,7 @@ def stream_monthly_revenue(
         F.count("price").alias("items"),
     )
     table = ChangelogTable(spark, f"{root}/orders", ["order_id"])
-    run_update_stream(per_order, table, f"{root}/checkpoint")
+    run_update_stream(per_order, table, f"{root}/checkpoint", available_now=not continuous)
     delivered = table.current().filter((F.col("status") == "delivered") & (F.col("items") > 0))
     return (
         delivered.groupBy("month")
@@ -88,7 +105,12 @@ def stream_monthly_revenue(
 
 
 def stream_delay_vs_review(
-    spark: SparkSession, orders_path: str, reviews_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    orders_path: str,
+    reviews_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Delay buckets with unrounded mean review, kept current as orders and
     reviews arrive; a review may come long before or after its order. State
@@ -111,7 +133,7 @@ def stream_delay_vs_review(
         F.max("status").alias("status"), F.max("delay_days").alias("delay_days"), F.max("review").alias("review")
     )
     table = ChangelogTable(spark, f"{root}/orders", ["order_id"])
-    run_update_stream(per_order, table, f"{root}/checkpoint")
+    run_update_stream(per_order, table, f"{root}/checkpoint", available_now=not continuous)
     base = table.current().filter(
         (F.col("status") == "delivered") & F.col("delay_days").isNotNull() & F.col("review").isNotNull()
     )
@@ -123,7 +145,11 @@ def stream_delay_vs_review(
 
 
 def stream_geolocation_centroids(
-    spark: SparkSession, geolocation_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    geolocation_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """Zip-prefix centroids kept current as points arrive; every row counts,
     copies included, null prefixes dropped."""
@@ -135,5 +161,5 @@ def stream_geolocation_centroids(
         .agg(F.avg("geolocation_lat").alias("geolocation_lat"), F.avg("geolocation_lng").alias("geolocation_lng"))
     )
     table = ChangelogTable(spark, f"{root}/centroids", [prefix])
-    run_update_stream(centroids, table, f"{root}/checkpoint")
+    run_update_stream(centroids, table, f"{root}/checkpoint", available_now=not continuous)
     return table.current()

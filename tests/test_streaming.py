@@ -108,3 +108,23 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path, odd):
     got = jobs.stream_latest_reviews(spark, path, root, max_files_per_trigger=1)
     assert_same_rows(got.collect(), cleaning.latest_review_per_order(reviews).collect())
     assert isinstance(table, ChangelogTable)
+
+
+def test_continuous_stream_keeps_up_with_arrivals(spark, tmp_path, odd, monkeypatch):
+    from mercato.streaming import changelog
+
+    monkeypatch.setattr(changelog, "TRIGGER_INTERVAL", "1 second")
+    points = odd("geolocation")
+    files = split_in_order(points, str(tmp_path / "staging"))
+    path = land(spark, files, str(tmp_path / "landing"), range(2))
+    root = str(tmp_path / "job")
+    jobs.stream_geolocation_centroids(spark, path, root, continuous=True)
+    try:
+        land(spark, files, str(tmp_path / "landing"), range(2, PIECES))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        got = jobs.ChangelogTable(spark, f"{root}/centroids", ["geolocation_zip_code_prefix"]).current()
+        assert_same_rows(got.collect(), cleaning.geolocation_centroids(points).collect())
+    finally:
+        for query in spark.streams.active:
+            query.stop()
