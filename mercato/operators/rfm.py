@@ -91,22 +91,24 @@ def exact_cut_points(
     them a common ``value_type`` that holds each exactly.
 
     Distinct (column, value) pairs are counted and range-partitioned into
-    ``buckets`` ranges (default: the session's shuffle partitions). A window
+    ``buckets`` ranges (default: the session's shuffle partitions, merged by
+    adaptive execution when small). A window
     over the bucket totals, one row per bucket, gives each bucket's rank
     offset and each column's count. Only buckets that hold a target rank are
     then ranked, each in its own task. The sampled range bounds only balance
     work; the cuts are exact.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cast = (lambda c: F.col(c).cast(value_type)) if value_type else F.col
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), cast(c).alias("_v")) for i, c in enumerate(cols)])).alias("_s")
     ).select("_s._m", "_s._v")
     counts = stacked.filter(F.col("_v").isNotNull()).groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # Range partitioning numbers the (column, value) ranges in order.
-    bucketed = counts.repartitionByRange(buckets, "_m", "_v").withColumn("_b", F.spark_partition_id())
+    # Range partitioning numbers the (column, value) ranges in order. Without
+    # a fixed count, adaptive execution may merge small neighbouring ranges,
+    # which keeps the numbering in order.
+    ranges = counts.repartitionByRange(buckets, "_m", "_v") if buckets else counts.repartitionByRange("_m", "_v")
+    bucketed = ranges.withColumn("_b", F.spark_partition_id())
     totals = bucketed.groupBy("_m", "_b").agg(F.sum("_c").alias("_t"))
     in_order = Window.partitionBy("_m").orderBy("_b")
     offsets = totals.select(
