@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from mercato.session import shared_dir
@@ -17,9 +16,6 @@ from mercato.session import shared_dir
 # memory follows the slice (or the longest text), not the partition.
 SLICE_BYTES = 1_000_000
 
-# Salts that spread one hot key over tasks.
-SALTS = 64
-
 # Words are runs of ASCII letters and digits and of any non-ASCII character;
 # only A-Z is lower-cased.
 _WORD_BYTES = bytes(
@@ -98,7 +94,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later jobs then start from the stored rows, also after executors are
-    lost. The folder is deleted when the application ends.
+    lost. A join of two staged tables shuffles both directly, so adaptive
+    execution can split a key that holds a large share of the rows. The
+    folder is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/staged/{name}-{uuid.uuid4().hex}"
@@ -106,15 +104,3 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def with_key_min(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """``df`` with the smallest ``value`` among the rows of equal, non-null ``key``.
-
-    Rows of one key are salted by their value, so a key that holds a large
-    share of all rows is still joined by many tasks.
-    """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
-    per_salt = salted.groupBy(key, "_salt").agg(F.min(value).alias("_min"))
-    lowest = per_salt.select(key, "_salt", F.min("_min").over(Window.partitionBy(key)).alias(out))
-    return salted.join(lowest, [key, "_salt"]).drop("_salt")
