@@ -15,14 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.common import Ids, map_texts, words_of
 
 # Labelled documents that the model is fitted on, by class.
-TRAIN_TOXIC, TRAIN_CLEAN = 1500, 3000
+TRAIN_TOXIC, TRAIN_CLEAN = 1000, 2000
 
 # First letters of a word that serve as features, beside the word itself.
 PREFIXES = (4, 5, 6, 7)
@@ -90,6 +89,15 @@ def toxic_probability(emission: np.ndarray, first: np.ndarray, change: np.ndarra
     return both[:, 1] / both.sum(1)
 
 
+def _probabilities(emission: np.ndarray, counts: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Toxic probability of each word of texts with ``counts`` words, end to end."""
+    if not len(emission):
+        return np.zeros(0)
+    first = np.zeros(len(emission), bool)
+    first[(np.cumsum(counts) - counts)[counts > 0]] = True
+    return toxic_probability(emission, first, change)
+
+
 def document_features(p: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Rows (1, log of expected toxic words, highest probability, toxic share)."""
     total = np.concatenate([[0], np.cumsum(p)])
@@ -113,14 +121,14 @@ class ToxicityModel:
         return self.bias + sum(self.weights.get(f, 0.0) for f in features_of(word))
 
 
-def _without_copies(texts: list[list[bytes]]) -> list[int]:
+def _without_copies(tokens: list[np.ndarray]) -> list[int]:
     """Indexes of the texts that share none of six sampled word triples with an
     earlier one, so that copies don't make their own words look toxic."""
     seen: set[int] = set()
     keep = []
-    for n, words in enumerate(texts):
-        h = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-        triples = h[:-2] + h[1:-1] * np.uint64(0x9E3779B97F4A7C15) + h[2:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    for n, t in enumerate(tokens):
+        h = t.astype(np.uint64) + np.uint64(1)
+        triples = (h[:-2] * np.uint64(0x9E3779B97F4A7C15)) ^ (h[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (h[2:] * np.uint64(0x165667B19E3779F9))
         marks = {int((triples * np.uint64(2 * k + 3)).min()) for k in range(6)} if len(triples) else set()
         if not marks & seen:
             keep.append(n)
@@ -132,20 +140,21 @@ def fit(texts: list[bytes], toxic: np.ndarray, class_weight: tuple[float, float]
     """Fit on labelled texts; ``class_weight`` says how many documents a clean
     and a toxic one stand for. Without both classes every score is the share
     of toxic labels."""
-    split = [words_of(t) for t in texts]
     share = class_weight[1] * toxic.sum() / max(1e-9, class_weight[1] * toxic.sum() + class_weight[0] * (1 - toxic).sum())
     share = min(max(share if len(toxic) else 0.0, 1e-3), 1 - 1e-3)
     constant = ToxicityModel({}, -20.0, np.ones((2, 2)), np.array([np.log(share / (1 - share)), 0, 0, 0]))
     if not 0 < toxic.sum() < len(toxic):
         return constant
-    keep = _without_copies(split)
     words, features = Ids(), Ids()
-    tokens = [words.of(w) for w in split]
-    own = [features.of(features_of(w)) for w in words.new]
+    tokens = [words.of(words_of(t)).astype(np.int32) for t in texts]
+    keep = _without_copies(tokens)
     width = 1 + len(PREFIXES)
-    table = np.full((len(own), width), len(features), np.int64)
-    for n, f in enumerate(own):
-        table[n, : len(f)] = f
+    table = np.full((len(words), width), -1, np.int32)
+    for n, w in enumerate(words):
+        own = features_of(w)
+        table[n, : len(own)] = features.of(own)
+    features.new = words.new = []
+    table[table < 0] = len(features)  # stands for no feature
 
     # In how many documents of either class each feature occurs.
     seen = np.zeros((2, len(features) + 1))
@@ -199,12 +208,14 @@ def fit(texts: list[bytes], toxic: np.ndarray, class_weight: tuple[float, float]
         change[0, 0] = 0
     change = np.exp(change)
 
-    emissions = np.append(bias + w[table].sum(1), 0)
-    counts = np.array([len(t) for t in tokens])
-    stream = np.concatenate(tokens)
-    first = np.zeros(len(stream), bool)
-    first[(np.cumsum(counts) - counts)[counts > 0]] = True
-    x = document_features(toxic_probability(emissions[stream], first, change), counts)
+    emissions = bias + w[table].sum(1)
+    rated = [np.zeros((0, 4))]
+    for start in range(0, len(tokens), 100):
+        own = tokens[start : start + 100]
+        counts = np.array([len(t) for t in own])
+        p = _probabilities(emissions[np.concatenate(own)], counts, change)
+        rated.append(document_features(p, counts))
+    x = np.concatenate(rated)
     curve, weight = np.zeros(x.shape[1]), np.where(toxic == 1, class_weight[1], class_weight[0])
     for _ in range(30):  # Newton steps of a logistic regression
         q = 1 / (1 + np.exp(-x @ curve))
@@ -246,10 +257,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             index = words.of([w for own in split for w in own])
             known["scores"] = np.append(known["scores"], [model.emission(w) for w in words.new])
             words.new = []
-            first = np.zeros(len(index), bool)
             ends = np.cumsum(counts)
-            first[(ends - counts)[counts > 0]] = True
-            p = toxic_probability(known["scores"][index], first, model.change) if len(index) else np.zeros(0)
+            p = _probabilities(known["scores"][index], counts, model.change)
             scores = 1 / (1 + np.exp(-document_features(p, counts) @ model.curve))
             spans: list[list] = [[] for _ in texts]
             hits = np.flatnonzero(p > 0.5)
