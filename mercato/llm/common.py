@@ -16,6 +16,10 @@ from mercato.session import shared_dir
 # memory follows the slice (or the longest text), not the partition.
 SLICE_BYTES = 1_000_000
 
+# A worker forgets what it knows of single words when it holds this many. Common
+# words are soon known again, and memory stays small next to the executor's.
+KNOWN_WORDS = 300_000
+
 # Words are runs of ASCII letters and digits and of any non-ASCII character;
 # only A-Z is lower-cased.
 _WORD_BYTES = bytes(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import Ids, map_texts, stage, words_of
+from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, stage, words_of
 
 # Labelled documents that the classifier is fitted on.
 TRAIN_DOCS = 4000
@@ -24,8 +24,6 @@ TRAIN_DOCS = 4000
 # of all tokens to this power, which lifts small domains.
 FLATTENING = 0.7
 
-_WORD_LIMIT = 1_000_000
-
 
 def parts_of(word: bytes) -> list[bytes]:
     """The letter triples of a word with its ends marked."""
@@ -86,7 +84,7 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
         known: dict = {"words": Ids(), "scores": np.zeros((0, len(model.names)))}
 
         def work(texts: list[bytes]) -> list[pa.Array]:
-            if len(known["words"]) > _WORD_LIMIT:
+            if len(known["words"]) > KNOWN_WORDS:
                 known["words"], known["scores"] = Ids(), np.zeros((0, len(model.names)))
             split = [words_of(t) for t in texts]
             counts = np.array([len(w) for w in split])

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.common import Ids, map_texts, slices, stage, words_of
+from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, slices, stage, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -30,7 +30,6 @@ REGISTERS, BAND_ROWS = 64, 4  # a pair at 0.8 shares no band once in 5,000 times
 # Documents of a band that the others are compared with.
 LEADERS = 8
 
-_WORD_LIMIT = 1_000_000
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -91,7 +90,7 @@ def sketch(docs: DataFrame) -> DataFrame:
         known: dict = {"words": Ids(), "hashes": np.zeros(0, np.uint64)}
 
         def work(texts: list[bytes]) -> list[pa.Array]:
-            if len(known["words"]) > _WORD_LIMIT:
+            if len(known["words"]) > KNOWN_WORDS:
                 known["words"], known["hashes"] = Ids(), np.zeros(0, np.uint64)
             split = [words_of(t) for t in texts]
             split = [w + [b""] * (SHINGLE_WORDS - len(w)) if w else w for w in split]

@@ -24,15 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import Ids, map_texts, slices, stage, take_ranges
+from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, slices, stage, take_ranges
 from mercato.session import shared_dir
 
 MAX_BITS = 16
 BLOCK = 512
 
-# A worker forgets its encoded pieces when it holds this many.
-PIECE_LIMIT = 600_000
-
 # Letters that are normalised one by one, then marks that always end a word.
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß"
 _WORD_AND_MARKS = re.compile(rf"([{_LETTERS}]+)([.,;:!?%$&#*]*)")
@@ -88,7 +85,7 @@ class PieceEncoder:
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        if len(self.pieces) > PIECE_LIMIT:
+        if len(self.pieces) > KNOWN_WORDS:
             self.forget()
         words: list[str] = []
         counts = []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import Ids, map_texts, words_of
+from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, words_of
 
 # Labelled documents that the model is fitted on, by class.
 TRAIN_TOXIC, TRAIN_CLEAN = 1000, 2000
@@ -26,9 +26,6 @@ TRAIN_TOXIC, TRAIN_CLEAN = 1000, 2000
 # First letters of a word that serve as features, beside the word itself.
 PREFIXES = (4, 5, 6, 7)
 
-# A worker forgets the words it has scored when it holds this many.
-WORD_LIMIT = 1_000_000
-
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _CHUNK = 256
 
@@ -249,7 +246,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         known: dict = {"words": Ids(), "scores": np.zeros(0)}
 
         def work(texts: list[bytes]) -> list[pa.Array]:
-            if len(known["words"]) > WORD_LIMIT:
+            if len(known["words"]) > KNOWN_WORDS:
                 known["words"], known["scores"] = Ids(), np.zeros(0)
             split = [words_of(t) for t in texts]
             counts = np.array([len(w) for w in split])
