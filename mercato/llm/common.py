@@ -14,7 +14,7 @@ from mercato.session import shared_dir
 
 # Rows are worked on in slices of about this many bytes of text, so a task's
 # memory follows the slice (or the longest text), not the partition.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 # A worker forgets what it knows of single words when it holds this many. Common
 # words are soon known again, and memory stays small next to the executor's.

@@ -60,37 +60,38 @@ def item_passes(benchmark: DataFrame, window: int = WINDOW) -> list[Items]:
     return [*out, Items(rows, window)]
 
 
-def build_index(docs: DataFrame, items: Items, keep_text: bool = False) -> DataFrame:
-    """Every row of ``docs`` with ``n_words`` and the postings of the items'
-    words: ``terms`` (word numbers, ascending), ``term_counts`` and
-    ``positions`` (by term, then ascending), as little-endian 32-bit integers."""
+_POSTINGS = "n_words long, terms binary, term_counts binary, positions binary"
+
+
+def postings_of(texts: list[bytes], words: dict[bytes, int]) -> list[pa.Array]:
+    """For each text its number of words, and the postings of the given words."""
+    split = [words_of(t) for t in texts]
+    n_words = np.array([len(w) for w in split])
+    found = np.fromiter(map(words.get, chain.from_iterable(split), repeat(-1)), np.int64, int(n_words.sum()))
+    at = np.flatnonzero(found >= 0)
+    doc = np.repeat(np.arange(len(texts)), n_words)[at]
+    key = doc * len(words) + found[at]
+    order = np.argsort(key, kind="stable")
+    lists, counts = np.unique(key, return_counts=True)
+    positions = (at - (np.cumsum(n_words) - n_words)[doc])[order]
+    rows = np.arange(len(texts) + 1)
+    per_doc = np.searchsorted(lists, rows * len(words))
+    cut = lambda values, ends: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+    return [
+        pa.array(n_words),
+        cut((lists % max(1, len(words))).astype("<i4"), per_doc),
+        cut(counts.astype("<i4"), per_doc),
+        cut(positions.astype("<i4"), np.searchsorted(doc, rows)),
+    ]
+
+
+def build_index(docs: DataFrame, items: Items) -> DataFrame:
+    """Every row of ``docs`` with its text replaced by ``n_words`` and the
+    postings of the items' words: ``terms`` (word numbers, ascending),
+    ``term_counts`` and ``positions`` (by term, then ascending), as
+    little-endian 32-bit integers."""
     words = dict(items.words)
-
-    def factory():
-        def work(texts: list[bytes]) -> list[pa.Array]:
-            split = [words_of(t) for t in texts]
-            n_words = np.array([len(w) for w in split])
-            found = np.fromiter(map(words.get, chain.from_iterable(split), repeat(-1)), np.int64, int(n_words.sum()))
-            at = np.flatnonzero(found >= 0)
-            doc = np.repeat(np.arange(len(texts)), n_words)[at]
-            key = doc * len(words) + found[at]
-            order = np.argsort(key, kind="stable")
-            lists, counts = np.unique(key, return_counts=True)
-            positions = (at - (np.cumsum(n_words) - n_words)[doc])[order]
-            rows = np.arange(len(texts) + 1)
-            per_doc = np.searchsorted(lists, rows * len(words))
-            cut = lambda values, ends: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-            return [
-                pa.array(n_words),
-                cut((lists % max(1, len(words))).astype("<i4"), per_doc),
-                cut(counts.astype("<i4"), per_doc),
-                cut(positions.astype("<i4"), np.searchsorted(doc, rows)),
-            ]
-
-        return work
-
-    added = "n_words long, terms binary, term_counts binary, positions binary"
-    return map_texts(docs, "text", added, factory, keep_text)
+    return map_texts(docs, "text", _POSTINGS, lambda: lambda texts: postings_of(texts, words))
 
 
 class Postings:
@@ -142,35 +143,38 @@ class Postings:
         return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
+def matches_in(part: pa.RecordBatch, items: Items, slack: int = 0) -> list[pa.Array]:
+    """For each document its number of words inside any match, and the matches."""
+    width = items.windows.shape[1]
+    lists = Postings(part, width + slack)
+    window, start = lists.find(items.windows, slack)
+    start = np.maximum(start, 0)
+    doc = np.searchsorted(lists.ends, start, "right")
+    edge = np.zeros(lists.total + width + 1, np.int64)
+    np.add.at(edge, start, 1)
+    np.add.at(edge, np.minimum(start + items.lengths[window], lists.ends[doc] - width - slack), -1)
+    covered = np.concatenate([[0], np.cumsum(np.cumsum(edge) > 0)])
+    matches: list[list] = [[] for _ in range(part.num_rows)]
+    for k in np.lexsort((window, start)):
+        d, w = int(doc[k]), window[k]
+        item = items.ids[items.items[w]]
+        matches[d].append({"item_id": item, "first_word": start[k] - lists.starts[d], "n_words": items.lengths[w]})
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
+    return [pa.array(covered[lists.ends] - covered[lists.starts]), pa.array(matches, kind)]
+
+
 def find_windows(index: DataFrame, items: Items, slack: int = 0) -> DataFrame:
     """``index`` with its postings replaced by ``n_hit`` (words inside any
     match) and ``matches``: item_id, first word and number of words of each."""
     kept = [f for f in index.schema.fields if f.name not in ("terms", "term_counts", "positions")]
-    windows, owners, lengths, ids = items.windows, items.items, items.lengths, items.ids
-    width = windows.shape[1]
-    match = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
+    added = StructType.fromDDL("n_hit long, matches array<struct<item_id:long,first_word:long,n_words:long>>").fields
+    names = [f.name for f in [*kept, *added]]
 
     def run(batches):
         for part in chain.from_iterable(slices(b, "positions") for b in batches):
-            lists = Postings(part, width + slack)
-            window, start = lists.find(windows, slack)
-            start = np.maximum(start, 0)
-            doc = np.searchsorted(lists.ends, start, "right")
-            edge = np.zeros(lists.total + width + 1, np.int64)
-            stop = np.minimum(start + lengths[window], lists.ends[doc] - width - slack)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, stop, -1)
-            covered = np.concatenate([[0], np.cumsum(np.cumsum(edge) > 0)])
-            hits = covered[lists.ends] - covered[lists.starts]
-            matches: list[list] = [[] for _ in range(part.num_rows)]
-            for k in np.lexsort((window, start)):
-                d, w = int(doc[k]), window[k]
-                matches[d].append({"item_id": ids[owners[w]], "first_word": start[k] - lists.starts[d], "n_words": lengths[w]})
-            columns = [part.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(hits), pa.array(matches, match)], [*(f.name for f in kept), "n_hit", "matches"])
-
-    added = StructType.fromDDL("n_hit long, matches array<struct<item_id:long,first_word:long,n_words:long>>")
-    return index.mapInArrow(run, StructType([*kept, *added.fields]))
+            yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *matches_in(part, items, slack)], names)
+
+    return index.mapInArrow(run, StructType([*kept, *added]))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> DataFrame:
@@ -197,10 +201,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> Data
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold any window of a benchmark item."""
+    """``docs`` without the documents that hold any window of a benchmark item.
+
+    The postings are used at once, slice by slice, and not stored.
+    """
+    names = [c.split()[0] for c in _POSTINGS.split(", ")]
     for items in item_passes(benchmark):
-        marked = find_windows(build_index(docs, items, keep_text=True), items)
-        docs = marked.where("n_hit = 0").select(*docs.columns)
+
+        def factory(items: Items = items):
+            def work(texts: list[bytes]) -> list[pa.Array]:
+                return matches_in(pa.RecordBatch.from_arrays(postings_of(texts, items.words), names), items)[:1]
+
+            return work
+
+        docs = map_texts(docs, "text", "_n_hit long", factory, keep_text=True).where("_n_hit = 0").select(*docs.columns)
     return docs
 
 
