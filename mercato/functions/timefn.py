@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SECONDS_PER_DAY = 86400
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _SECONDS = T.DayTimeIntervalType(T.DayTimeIntervalType.SECOND, T.DayTimeIntervalType.SECOND)
 
 
@@ -26,7 +27,7 @@ def month_key(ts: Column) -> Column:
     Built from the year and month fields: formatting would pass the value
     through the session time zone and move times inside a daylight-saving
     gap."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def timestamp_text(ts: Column) -> Column:
@@ -41,12 +42,13 @@ def timestamp_literal(text: str) -> Column:
 
 
 def parse_timestamp_text(text: Column, name: str = "value") -> Column:
-    """Parse timestamp text into a timestamp without zone.
+    """Parse 'yyyy-MM-dd HH:mm:ss' text, with or without fractional seconds,
+    into a timestamp without zone.
 
-    Null or empty text gives null. Any other text that is not a timestamp
-    stops the job with an error naming the column, whatever the ANSI setting.
+    Null or empty text gives null. Any other text, such as a year alone or a
+    time with an offset, stops the job with an error naming the column, whatever the ANSI setting.
     """
-    parsed = text.try_cast(T.TimestampNTZType())
+    parsed = F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast(T.TimestampNTZType()))
     bad = F.raise_error(F.concat(F.lit(f"malformed timestamp in {name}: "), text))
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast(T.TimestampNTZType()))

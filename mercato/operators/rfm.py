@@ -24,7 +24,7 @@ from mercato.functions.sqltext import sql_cents, sql_floor_days, sql_half_even
 from mercato.functions.timefn import floor_days
 from mercato.operators.facts import DELIVERED, order_revenue
 from mercato.schemas import MONEY_SUM
-from mercato.session import shared_dir
+from mercato.session import delete_at_exit, shared_dir
 
 BINS = 5
 
@@ -82,7 +82,7 @@ def exact_cut_points(
     df: DataFrame,
     columns: str | Sequence[str],
     bins: int = BINS,
-    buckets: int | None = None,
+    buckets: int = 200,
     value_type: str | None = None,
 ) -> DataFrame:
     """One row, one column ``cuts``: a struct with, per input column, the
@@ -90,13 +90,12 @@ def exact_cut_points(
     notes). Nulls are ignored. Several columns are ranked in one pass; give
     them a common ``value_type`` that holds each exactly.
 
-    Distinct (column, value) pairs are counted and range-partitioned into
-    ``buckets`` ranges (default: the session's shuffle partitions, merged by
-    adaptive execution when small). A window
-    over the bucket totals, one row per bucket, gives each bucket's rank
-    offset and each column's count. Only buckets that hold a target rank are
-    then ranked, each in its own task. The sampled range bounds only balance
-    work; the cuts are exact.
+    Distinct (column, value) pairs are counted, and every value is assigned to
+    one of about ``buckets`` ranges by fixed bounds, so how Spark partitions
+    the rows never matters. A window over the range totals, one row per range,
+    gives each range's rank offset and each column's count. Only ranges that
+    hold a target rank are then ranked, each in its own task. The bounds are
+    approximate percentiles, which balances the ranges; the cuts are exact.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
     cast = (lambda c: F.col(c).cast(value_type)) if value_type else F.col
@@ -104,11 +103,16 @@ def exact_cut_points(
         F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), cast(c).alias("_v")) for i, c in enumerate(cols)])).alias("_s")
     ).select("_s._m", "_s._v")
     counts = stacked.filter(F.col("_v").isNotNull()).groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # Range partitioning numbers the (column, value) ranges in order. Without
-    # a fixed count, adaptive execution may merge small neighbouring ranges,
-    # which keeps the numbering in order.
-    ranges = counts.repartitionByRange(buckets, "_m", "_v") if buckets else counts.repartitionByRange("_m", "_v")
-    bucketed = ranges.withColumn("_b", F.spark_partition_id())
+    # The bounds are fetched first: at most ``buckets`` values for each column.
+    shares = [j / buckets for j in range(1, buckets)] or [0.5]
+    found = counts.groupBy("_m").agg(F.percentile_approx("_v", shares).alias("_bounds")).collect()
+    kind = counts.schema["_v"].dataType
+    place = F.lit(0)
+    for row in found:
+        bounds = F.array(*[F.lit(v).cast(kind) for v in sorted(set(row["_bounds"]))])
+        below = F.size(F.filter(bounds, lambda v: v < F.col("_v")))
+        place = F.when(F.col("_m") == row["_m"], below).otherwise(place)
+    bucketed = counts.withColumn("_b", place)
     totals = bucketed.groupBy("_m", "_b").agg(F.sum("_c").alias("_t"))
     in_order = Window.partitionBy("_m").orderBy("_b")
     offsets = totals.select(
@@ -143,8 +147,10 @@ def exact_cut_points(
 
 
 def bin_by_cuts(value: Column, cuts: Column, bins: int = BINS) -> Column:
-    """1 plus the number of cut points strictly below ``value``; null for null."""
-    above = [F.coalesce((value > cuts[j]).cast("int"), F.lit(0)) for j in range(bins - 1)]
+    """1 plus the number of cut points strictly below ``value``; null for null.
+    A value without cut points to compare it with is an error."""
+    missing = F.raise_error(F.lit("a quantile cut point is missing")).cast("int")
+    above = [F.coalesce((value > cuts[j]).cast("int"), missing) for j in range(bins - 1)]
     return F.when(value.isNotNull(), (F.lit(1) + reduce(lambda a, b: a + b, above)).cast("int"))
 
 
@@ -152,8 +158,11 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet and return the stored table, cutting its
     lineage: later reads scan the saved rows instead of recomputing joins,
     and survive lost executors. Without ``path`` the table goes to a fresh
-    folder under the shared checkpoint folder."""
-    path = path or f"{shared_dir(df.sparkSession)}/mercato/materialized/{uuid.uuid4().hex}"
+    folder under the shared checkpoint folder, which is deleted when the
+    application ends."""
+    if path is None:
+        path = f"{shared_dir(df.sparkSession)}/mercato/materialized/{uuid.uuid4().hex}"
+        delete_at_exit(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -290,14 +299,18 @@ def approx_rfm_score_cuts(recency: DataFrame, bins: int = BINS, accuracy: int =
 # rank for the quintile bins; the tests compare the operators above with them.
 
 RFM_BASE_SQL = """
-SELECT c.customer_unique_id, MAX(o.order_purchase_timestamp) AS last_purchase,
-       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS frequency,
-       CAST(SUM(i.price) AS DECIMAL(28,2)) AS monetary
-FROM shop_orders o
-JOIN customers c ON o.customer_id = c.customer_id
-JOIN order_items i ON o.order_id = i.order_id
-WHERE o.order_status = 'delivered'
-GROUP BY c.customer_unique_id
+WITH baskets AS (
+  SELECT order_id, SUM(price) AS spent FROM order_items GROUP BY order_id
+),
+purchases AS (
+  SELECT customer_id, order_purchase_timestamp AS bought_at, spent
+  FROM shop_orders JOIN baskets USING (order_id)
+  WHERE order_status = 'delivered'
+)
+SELECT customer_unique_id, MAX(bought_at) AS last_purchase, COUNT(*) AS frequency,
+       CAST(SUM(spent) AS DECIMAL(28,2)) AS monetary
+FROM customers JOIN purchases USING (customer_id)
+GROUP BY customer_unique_id
 """
 
 _SNAPSHOT = "((SELECT MAX(last_purchase) FROM base) + INTERVAL 24 HOUR)"

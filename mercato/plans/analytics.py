@@ -162,7 +162,7 @@ def _materialized_recency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_recency(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_recency(rfm.rfm_base(*_rfm_inputs(spark, folder)))
+    return _materialized_recency(spark, folder)
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,4 +216,4 @@ def report_delay_vs_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_rfm_segments(rfm_summary(spark, folder))
+    return reports.report_rfm_segments(rfm.rfm_summary(rfm_segments(spark, folder)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import cleaning, quality
-from mercato.sources.tables import read_table, read_tables
+from mercato.concurrency import in_parallel
+from mercato.plans.runs import observed_write
+from mercato.sources.tables import read_stored, read_table, read_tables
 
 
 def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,19 +33,23 @@ def geolocation_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column count of each of the eight clean tables."""
-    return quality.table_shapes(cleaning.clean_catalog(read_tables(spark, folder)))
+    """Produce the eight clean tables in full, every column of every row, and
+    return the row and column count of each."""
+    clean = cleaning.clean_catalog(read_tables(spark, folder))
+    produce = lambda df: df.write.format("noop").mode("overwrite").save()
+    rows = in_parallel({name: (lambda d=df: observed_write(d, produce)) for name, df in clean.items()})
+    shapes = [(name, rows[name], len(df.columns)) for name, df in clean.items()]
+    return spark.createDataFrame(shapes, "table_name string, n_rows bigint, n_cols int")
 
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.table_shapes(read_tables(spark, folder))
+    return quality.table_shapes(read_stored(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Columns with nulls in the raw tables and in the clean products table."""
-    raw = read_tables(spark, folder)
-    catalog = dict(raw)
-    catalog["products_clean"] = cleaning.translate_categories(raw["products"], raw["category_translation"])
+    catalog = read_stored(spark, folder)
+    catalog["products_clean"] = translate_categories(spark, folder)
     return quality.null_profile(catalog)
 
 
@@ -52,7 +58,7 @@ def table_preview(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
 
 
 def duplicate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_row_counts(read_tables(spark, folder))
+    return quality.duplicate_row_counts(read_stored(spark, folder))
 
 
 def cleaning_row_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +71,10 @@ def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_catalog_profile(spark: SparkSession, folder: str, preview_rows: int = 2) -> DataFrame:
-    """Per table and column: rows, columns and nulls; prints a short,
-    repeatable preview of each table first."""
-    raw = read_tables(spark, folder)
+    """Per stored table and column: rows, columns and nulls; prints the first
+    rows of each table."""
+    raw = read_stored(spark, folder)
     for name, df in raw.items():
         print(f"--- {name}")
-        quality.table_preview(df, df.columns, preview_rows).show(truncate=40, vertical=False)
+        df.limit(preview_rows).show(truncate=40, vertical=False)
     return quality.catalog_profile(raw)

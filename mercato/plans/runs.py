@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from mercato.concurrency import in_parallel
 from mercato.operators import cleaning, quality, reports, rfm
 from mercato.operators.facts import delivered_item_facts as _facts
-from mercato.plans import analytics
 from mercato.schemas import CLEAN_SCHEMAS, CLEAN_TABLES, RAW_SCHEMAS
 from mercato.session import job_dir
-from mercato.sources.csv import MULTI_LINE_TABLES, read_csv_catalog, read_csv_table, read_csv_text, write_csv
-from mercato.sources.sql import PERSON_RFM_SQL, run_sql
+from mercato.sources.csv import read_csv_catalog, read_csv_table, read_csv_text, write_csv
+from mercato.sources.sql import run_sql
 from mercato.sources.store import ParquetTableStore
 from mercato.sources.tables import read_tables
 
@@ -157,7 +156,7 @@ def write_and_read_back(spark: SparkSession, datasets: Mapping[str, DataFrame],
     def write_back(name: str, df: DataFrame) -> tuple:
         path = f"{root}/{name}"
         written = observed_write(df, lambda d: write_csv(d, path))
-        back = read_csv_text(spark, path, multi_line=name in MULTI_LINE_TABLES).count()
+        back = read_csv_text(spark, path).count()
         return (name, written, back)
 
     rows = list(in_parallel({name: (lambda n=name, d=df: write_back(n, d)) for name, df in datasets.items()}).values())
@@ -169,7 +168,7 @@ def csv_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataF
     root = root or job_dir(spark, "csv_sink", folder)
     raw = read_tables(spark, folder)
     datasets = dict(cleaning.clean_catalog(raw))
-    segments = rfm.customer_segments(raw["shop_orders"], raw["customers"], raw["order_items"])
+    segments = rfm.materialize(rfm.customer_segments(raw["shop_orders"], raw["customers"], raw["order_items"]))
     datasets["rfm_summary"] = rfm.rfm_summary(segments)
     datasets["rfm_customers"] = segments
     return write_and_read_back(spark, datasets, f"{root}/csv")
@@ -181,7 +180,7 @@ def scan_csv_catalog(spark: SparkSession, source: Mapping[str, DataFrame], root:
     n_cols and round_trip_equal."""
     frames = []
     for name, df in source.items():
-        back = read_csv_table(spark, f"{root}/{name}", RAW_SCHEMAS[name], name in MULTI_LINE_TABLES)
+        back = read_csv_table(spark, f"{root}/{name}", RAW_SCHEMAS[name])
         equal = quality.same_rows(df, back).select("equal").scalar()
         frames.append(
             back.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -200,67 +199,72 @@ def scan_csv_catalog(spark: SparkSession, source: Mapping[str, DataFrame], root:
 # ---------------------------------------------------------------- RFM run
 
 
-def rfm_segmentation_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def segment_and_store(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Score and segment every person; write ``rfm_customers`` (Parquet),
     ``rfm_summary`` and ``repeat_customer_rate`` (CSV) under ``root``, and
     return the per-person rows as stored."""
-    root = root or job_dir(spark, "rfm_segmentation_run", folder)
-    raw = read_tables(spark, folder, ("shop_orders", "customers", "order_items"))
-    segments = rfm.customer_segments(raw["shop_orders"], raw["customers"], raw["order_items"])
+    segments = rfm.customer_segments(tables["shop_orders"], tables["customers"], tables["order_items"])
     segments.write.mode("overwrite").parquet(f"{root}/rfm_customers")
-    stored = spark.read.parquet(f"{root}/rfm_customers")
+    stored = segments.sparkSession.read.parquet(f"{root}/rfm_customers")
     write_csv(rfm.rfm_summary(stored), f"{root}/rfm_summary")
     write_csv(rfm.repeat_customer_rate(stored), f"{root}/repeat_customer_rate")
     return stored
 
 
+def rfm_segmentation_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Segment the persons of the raw tables; see ``segment_and_store``."""
+    root = root or job_dir(spark, "rfm_segmentation_run", folder)
+    return segment_and_store(read_tables(spark, folder), root)
+
+
 # ---------------------------------------------------------------- chart datasets
 
 
-def chart_datasets(spark: SparkSession, folder: str, segments: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five datasets behind the charts. ``segments`` are per-person RFM
-    rows already computed and stored; without them they are computed."""
-    summary = rfm.rfm_summary(segments) if segments is not None else None
+def chart_datasets(tables: Mapping[str, DataFrame], segments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five datasets behind the charts, from raw or clean tables and the
+    category translation. ``segments`` are per-person RFM rows already
+    computed and stored; without them they are computed."""
+    orders, items, customers = (tables[t] for t in ("shop_orders", "order_items", "customers"))
+    segments = rfm.customer_segments(orders, customers, items) if segments is None else segments
+    products = tables["products"].select("product_id", "product_category_name")
     return {
-        "monthly_revenue": analytics.report_monthly_revenue(spark, folder),
-        "top_categories": analytics.report_top_categories(spark, folder),
-        "top_states": analytics.report_top_states(spark, folder),
-        "delay_vs_review": analytics.report_delay_vs_review(spark, folder),
-        "rfm_segments": (
-            reports.report_rfm_segments(summary) if summary is not None else analytics.report_rfm_segments(spark, folder)
-        ),
+        "monthly_revenue": reports.report_monthly_revenue(orders, items),
+        "top_categories": reports.report_top_categories(orders, items, products, tables["category_translation"]),
+        "top_states": reports.report_top_states(orders, customers, items),
+        "delay_vs_review": reports.report_delay_vs_review(orders, tables["reviews"]),
+        "rfm_segments": reports.report_rfm_segments(rfm.rfm_summary(segments)),
     }
 
 
 def chart_data_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the chart datasets as CSV: dataset, rows_written, rows_read_back."""
     root = root or job_dir(spark, "chart_data_export", folder)
-    return write_and_read_back(spark, chart_datasets(spark, folder), f"{root}/charts")
+    return write_and_read_back(spark, chart_datasets(read_tables(spark, folder)), f"{root}/charts")
 
 
 # ---------------------------------------------------------------- full refresh
 
 
-def full_refresh_run(spark: SparkSession, folder: str, root: str | None = None, store=None) -> DataFrame:
+def full_refresh_run(
+    spark: SparkSession, folder: str, root: str | None = None, store=None, raw: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Clean and export, load the store (default: Parquet under ``root``),
-    segment customers, export the chart datasets; one row per output: step,
-    dataset, rows. Every step replaces its outputs, so a run stopped at any
-    point is rerun from the start."""
+    then segment customers and export the chart datasets from the loaded
+    tables; one row per output: step, dataset, rows.
+
+    ``raw`` replaces the Parquet tables of ``folder``, for instance by
+    ``read_csv_catalog`` over delivered CSV files. Every step replaces its
+    outputs, so a run stopped at any point is rerun from the start.
+    """
     root = root or job_dir(spark, "full_refresh_run", folder)
-    raw = read_tables(spark, folder)
+    raw = raw or read_tables(spark, folder)
     audit = export_clean_catalog(spark, raw, f"{root}/export")
     store = store or ParquetTableStore(spark, f"{root}/store")
-    # Loading the export and segmenting customers do not depend on each
-    # other, so they run as concurrent jobs; the charts use the stored
-    # segments.
-    done = in_parallel(
-        {
-            "load": lambda: load_and_verify(spark, store, read_clean_export(spark, f"{root}/export")),
-            "rfm": lambda: rfm_segmentation_run(spark, folder, f"{root}/rfm"),
-        }
-    )
-    loaded, customers = done["load"], done["rfm"]
-    charts = write_and_read_back(spark, chart_datasets(spark, folder, customers), f"{root}/charts")
+    loaded = load_and_verify(spark, store, read_clean_export(spark, f"{root}/export"))
+    tables = {name: store.read(name) for name in CLEAN_TABLES}
+    customers = segment_and_store(tables, f"{root}/rfm")
+    tables["category_translation"] = raw["category_translation"]
+    charts = write_and_read_back(spark, chart_datasets(tables, customers), f"{root}/charts")
     steps = [
         audit.select(F.lit("clean_export").alias("step"), F.col("table_name").alias("dataset"), F.col("rows_after").alias("rows")),
         loaded.select(F.lit("load").alias("step"), F.col("table_name").alias("dataset"), F.col("rows_stored").alias("rows")),
@@ -292,7 +296,8 @@ def delivered_item_facts(spark: SparkSession, folder: str, root: str | None = No
     return spark.read.parquet(f"{root}/delivered_item_facts")
 
 
-def sql_query_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-person RFM aggregate, run as SQL text over registered views."""
+def sql_query_source(spark: SparkSession, folder: str, text: str = rfm.RFM_BASE_SQL) -> DataFrame:
+    """The result of SQL ``text`` over the order tables, registered under
+    their names; by default the per-person RFM aggregate."""
     tables = read_tables(spark, folder, ("shop_orders", "customers", "order_items"))
-    return run_sql(spark, tables, PERSON_RFM_SQL)
+    return run_sql(spark, tables, text)

@@ -78,11 +78,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The default output folder of ``job`` over the tables in ``source``.
 
-    Reruns within one Spark application land in the same folder and replace
-    what an earlier run wrote there; separate applications get separate
-    folders, so they never overwrite each other. Pass an explicit output
-    root to replace the output of an earlier application.
+    Reruns land in the same folder, also from a new application, and replace
+    what an earlier run wrote there. Pass an explicit output root to keep
+    results apart.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    app = spark.conf.get("spark.app.id", None) or "app"
-    return f"{shared_dir(spark)}/mercato/{job}/{app}/{digest}"
+    return f"{shared_dir(spark)}/mercato/{job}/{digest}"
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have ``path``, a folder that this application makes, deleted when the
+    application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)

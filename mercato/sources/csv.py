@@ -21,14 +21,9 @@ from mercato.functions.timefn import parse_timestamp_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Tables whose free text may hold quoted line breaks. Only these are read in
-# multi-line mode, which reads each file in one task; the others stay
-# splittable, so a large file is scanned by many tasks.
-MULTI_LINE_TABLES = frozenset({"reviews"})
-
-# Field texts read as missing values: the tokens that common CSV tools write
-# for a missing value (pandas' default NA tokens, less the empty string,
-# which is handled below).
+# What common CSV tools write for a missing value (pandas' default NA tokens,
+# less the empty string, which is handled below). Pass them as
+# ``missing_tokens`` for files from such tools; by default text is kept as is.
 MISSING_TOKENS: tuple[str, ...] = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
@@ -65,16 +60,20 @@ def write_csv_catalog(catalog: Mapping[str, DataFrame], root: str) -> dict[str,
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, multi_line: bool = True, missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    spark: SparkSession, path: str, multi_line: bool = True, missing_tokens: tuple[str, ...] = ()
 ) -> DataFrame:
     """A headered CSV dataset with every field as text: empty fields and
-    ``missing_tokens`` become nulls, quoted empty fields empty strings."""
+    ``missing_tokens`` become nulls, quoted empty fields empty strings. Files
+    whose headers differ are refused, since Spark would mix up their columns.
+    ``multi_line`` may be turned off for large files without line breaks in
+    their texts, which lets several tasks read one file."""
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", str(multi_line).lower())
         .option("emptyValue", _EMPTY_MARKER)
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -110,20 +109,21 @@ def bind_by_header(text: DataFrame, schema: T.StructType) -> DataFrame:
     return text.select(*[_typed(f.name, f.dataType) for f in schema.fields], *extra)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True, missing_tokens: tuple[str, ...] = ()
+) -> DataFrame:
     """A headered CSV dataset typed by ``schema``, bound by header name."""
-    return bind_by_header(read_csv_text(spark, path, multi_line), schema)
+    return bind_by_header(read_csv_text(spark, path, multi_line, missing_tokens), schema)
 
 
 def read_csv_catalog(
     spark: SparkSession,
     root: str,
     schemas: Mapping[str, T.StructType],
-    multi_line: frozenset[str] = MULTI_LINE_TABLES,
+    files: Mapping[str, str] | None = None,
+    missing_tokens: tuple[str, ...] = (),
 ) -> dict[str, DataFrame]:
-    """Read ``root/<name>`` for every declared table; tables in
-    ``multi_line`` are parsed for quoted line breaks."""
-    return {
-        name: read_csv_table(spark, f"{root.rstrip('/')}/{name}", schema, name in multi_line)
-        for name, schema in schemas.items()
-    }
+    """Read every declared table from ``root``: the file or folder that
+    ``files`` gives for it, else the one named after it."""
+    name_of = lambda table: (files or {}).get(table, table)
+    return {t: read_csv_table(spark, f"{root.rstrip('/')}/{name_of(t)}", s, missing_tokens=missing_tokens) for t, s in schemas.items()}

@@ -2,8 +2,9 @@
 
 ``ParquetTableStore`` keeps each table as a Parquet dataset under a root
 folder; ``JdbcTableStore`` writes to a database through Spark's JDBC source.
-Both drop and recreate a table on every load, so reruns never append, and
-write in batches of ``batch_rows`` rows.
+Both drop and recreate a table on every load, so reruns never append. The
+database takes ``batch_rows`` rows per round trip; Parquet files are as large
+as the tasks that write them.
 """
 
 from __future__ import annotations
@@ -16,19 +17,17 @@ BATCH_ROWS = 10_000
 
 
 class ParquetTableStore:
-    """Tables as Parquet datasets under ``root``; at most ``batch_rows`` rows
-    per file."""
+    """Tables as Parquet datasets under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, batch_rows: int = BATCH_ROWS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.batch_rows = batch_rows
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").option("maxRecordsPerFile", self.batch_rows).parquet(self.path(name))
+        df.write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -97,14 +96,12 @@ class BucketedTableStore:
         root: str,
         database: str = "marketplace",
         buckets: int = 64,
-        batch_rows: int = BATCH_ROWS,
         keys: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.buckets = buckets
-        self.batch_rows = batch_rows
         self.keys = dict(BUCKET_KEYS if keys is None else keys)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
@@ -112,7 +109,7 @@ class BucketedTableStore:
         return f"`{self.database}`.`{name}`"
 
     def replace(self, name: str, df: DataFrame) -> None:
-        writer = df.write.mode("overwrite").option("maxRecordsPerFile", self.batch_rows).option("path", f"{self.root}/{name}")
+        writer = df.write.mode("overwrite").option("path", f"{self.root}/{name}")
         key = self.keys.get(name)
         if key:
             writer = writer.bucketBy(self.buckets, key).sortBy(key)

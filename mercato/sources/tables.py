@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_stored(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """The raw tables with the columns that their files really have, for
+    profiling what was delivered."""
+    return {name: spark.read.parquet(table_path(folder, name)) for name in names}
+
+
 def read_tables(
     spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES
 ) -> dict[str, DataFrame]:

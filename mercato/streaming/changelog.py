@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +35,10 @@ class ChangelogTable:
 
     ``compact`` writes the current rows as a snapshot, ``<path>_snapshots/
     upto=<id>``; reads then take the newest snapshot plus only the batches
-    after it (pruned by the batch partition), so reading does not slow down
-    as the log grows. Nothing is deleted."""
+    after it, so reading does not slow down as the log grows. Batches and
+    snapshots count only once Spark has marked them as complete: what a
+    stopped job left half written is ignored, and written again when the batch
+    is replayed. Nothing is deleted."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
@@ -48,37 +49,45 @@ class ChangelogTable:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
-    def _latest_snapshot(self) -> int | None:
-        try:
-            found = self.spark.read.parquet(self.snapshots)
-        except AnalysisException:
-            return None
-        return found.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-
-    def _log(self) -> DataFrame:
-        log = self.spark.read.parquet(self.path)
-        upto = self._latest_snapshot()
-        if upto is None:
-            return log
-        snapshot = self.spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
-        recent = log.filter(F.col(BATCH_COLUMN) > F.lit(upto))
-        return recent.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(upto)))
-
-    def current(self) -> DataFrame:
+    def _complete(self, root: str, column: str) -> list[int]:
+        """Ids of the folders ``root/<column>=<id>`` that were fully written."""
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{column}=*/_SUCCESS")
+        found = mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(mark) or []
+        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+    def _log(self, before: int | None = None) -> DataFrame:
+        """All batches, earlier ones as the newest snapshot (taken ``before``
+        that batch, if given)."""
+        snapshots = [s for s in self._complete(self.snapshots, SNAPSHOT_COLUMN) if before is None or s < before]
+        upto = snapshots[-1] if snapshots else -1
+        recent = [b for b in self._complete(self.path, BATCH_COLUMN) if b > upto]
+        parts = []
+        if recent:
+            folders = [f"{self.path}/{BATCH_COLUMN}={b}" for b in recent]
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*folders))
+        if snapshots:
+            rows = self.spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
+            parts.append(rows.withColumn(BATCH_COLUMN, F.lit(upto)))
+        if not parts:
+            raise ValueError(f"no complete batch under {self.path}")
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def current(self, before: int | None = None) -> DataFrame:
         """The latest row of every key: one aggregation on the key that
         combines map-side, so older versions are dropped before the shuffle."""
-        log = self._log()
+        log = self._log(before)
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def compact(self) -> int | None:
         """Snapshot the current rows up to the newest batch; returns its id."""
-        upto = self.spark.read.parquet(self.path).agg(F.max(BATCH_COLUMN)).first()[0]
-        if upto is None:
+        batches = self._complete(self.path, BATCH_COLUMN)
+        if not batches:
             return None
-        rows = self.current()
-        rows.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
+        upto = batches[-1]
+        # Built from older snapshots only, so it can replace one of the same id.
+        self.current(before=upto).write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={upto}")
         return upto
 
 

@@ -10,7 +10,8 @@ from mercato.operators import cleaning, quality, rfm
 from mercato.plans import runs
 from mercato.schemas import RAW_SCHEMAS
 from mercato.sources.csv import read_csv_table, write_csv
-from mercato.sources.sql import PERSON_RFM_SQL, run_sql
+from mercato.operators.rfm import RFM_BASE_SQL
+from mercato.sources.sql import run_sql
 from mercato.sources.store import ParquetTableStore
 from mercato.sources.tables import read_tables
 from tests.conftest import data_dir
@@ -51,19 +52,19 @@ def test_csv_round_trip_of_all_raw_tables(spark, tmp_path):
 
 
 def test_store_replaces_and_never_appends(spark, tmp_path):
-    store = ParquetTableStore(spark, str(tmp_path / "store"), batch_rows=1000)
+    store = ParquetTableStore(spark, str(tmp_path / "store"))
     clean = cleaning.clean_catalog(read_tables(spark, data_dir("odd")))
     first = runs.load_and_verify(spark, store, clean).collect()
     second = runs.load_and_verify(spark, store, clean).collect()
     assert first == second and all(r.matches for r in second)
     assert quality.same_rows(store.read("reviews"), clean["reviews"]).first().equal
     files = spark.read.parquet(store.path("geolocation")).select(F.input_file_name()).distinct().count()
-    assert files >= 2
+    assert files == 1  # a small table isn't cut up by row count
 
 
 def test_sql_source_equals_rfm_base(spark):
     tables = read_tables(spark, data_dir("sf0.01"), ("shop_orders", "customers", "order_items"))
-    by_sql = run_sql(spark, tables, PERSON_RFM_SQL)
+    by_sql = run_sql(spark, tables, RFM_BASE_SQL)
     by_frames = rfm.rfm_base(tables["shop_orders"], tables["customers"], tables["order_items"])
     assert_same_rows(by_sql.collect(), by_frames.collect())
 
@@ -106,12 +107,12 @@ def test_bucketed_store_joins_orders_without_shuffle(spark, tmp_path):
 
 
 def test_missing_value_tokens_read_as_null(spark, tmp_path):
-    from mercato.sources.csv import read_csv_text
+    from mercato.sources.csv import MISSING_TOKENS, read_csv_text
 
     path = tmp_path / "t"
     path.mkdir()
     (path / "part.csv").write_text('k,v\na,NA\nb,NULL\nc,""\nd,\ne,NAB\n')
-    got = {r.k: r.v for r in read_csv_text(spark, str(path)).collect()}
+    got = {r.k: r.v for r in read_csv_text(spark, str(path), missing_tokens=MISSING_TOKENS).collect()}
     assert got == {"a": None, "b": None, "c": "", "d": None, "e": "NAB"}
     kept = {r.k: r.v for r in read_csv_text(spark, str(path), missing_tokens=()).collect()}
     assert kept["a"] == "NA" and kept["b"] == "NULL"
