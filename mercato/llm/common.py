@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mercato.session import shared_dir
+from mercato.session import delete_at_exit, shared_dir
 
 # Rows are worked on in slices of about this many bytes of text, so a task's
 # memory follows the slice (or the longest text), not the partition.
@@ -105,6 +105,23 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/staged/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    delete_at_exit(spark, path)
+    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Folders that ``stage`` made and that still exist.
+_staged: list[str] = []
+
+
+def staged_tables() -> list[str]:
+    """The folders of all staged tables that exist now."""
+    return list(_staged)
+
+
+def drop_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Delete those of ``folders`` that ``stage`` made, once nothing reads them."""
+    for path in [f for f in folders if f in _staged]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _staged.remove(path)

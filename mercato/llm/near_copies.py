@@ -176,7 +176,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     # Documents with equal shingle sets continue as one.
     firsts = stage(with_words.groupBy("same").agg(F.min("doc_id").alias("first_id")), "firsts")
     copies = with_words.select("doc_id", "same").join(firsts, "same").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    distinct = with_words.join(firsts.select("same", F.col("first_id").alias("doc_id")), ["same", "doc_id"]).dropDuplicates(["doc_id", "same"])
+    distinct = with_words.select("doc_id", "same", "bands").join(firsts.select("same", F.col("first_id").alias("doc_id")), ["same", "doc_id"])
 
     # Bands that several documents share, with each document's number of bandmates.
     members = stage(distinct.select("doc_id", F.explode("bands").alias("band")).distinct(), "bands")
@@ -190,8 +190,9 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("best")))
     leaders = stage(leaders.select("band", (-F.col("best.minus_id")).alias("b"), place.alias("place")), "leaders")
 
-    sets = shared.select("doc_id").distinct().join(distinct.select("doc_id", "shingles"), "doc_id")
-    sets = stage(sets, "shingle-sets")
+    # The sets of documents with bandmates, moved once.
+    sets = with_words.select("doc_id", "shingles").join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stage(sets.dropDuplicates(["doc_id"]), "shingle-sets")
     mates_of = shared.select("band", F.col("doc_id").alias("a"))
     first_pairs = stage(mates_of.join(leaders.where("place = 1"), "band").where("a != b"), "pairs")
     tried = stage(similar(first_pairs.select("a", "b").distinct(), sets, threshold), "tried")
