@@ -306,5 +306,6 @@ def main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every one of the ``pages``."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAIN_PAGES).select("html").toPandas()
+    ids = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAIN_PAGES)
+    sample = pages.join(F.broadcast(ids), "page_id").orderBy("page_id").select("html").toPandas()  # bounded by the constant
     return main_text(pages, fit_labeller(sample["html"].tolist())).withColumn("n_chars", F.length("text").cast("long"))
