@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -94,6 +95,22 @@ def map_texts(
     return df.mapInArrow(run, StructType([*kept, *new]))
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[list[dict]], object]) -> object:
+    """What ``fit`` makes of the rows of ``sample``, ordered by doc_id and text.
+
+    One task fits, and only the fitted model comes back, so no text reaches
+    Spark's driver. The sample must have a bounded number of rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(rows))], pa.binary())})
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([])
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, stage, words_of
+from mercato.llm.common import KNOWN_WORDS, Ids, fit_in_task, map_texts, stage, words_of
 
 # Labelled documents that the classifier is fitted on.
 TRAIN_DOCS = 4000
@@ -72,8 +72,11 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str) -> DomainModel:
     known = docs.where(F.col(domain).isNotNull()).select("doc_id", F.col(domain).cast("string").alias("domain"))
     known = known.join(labels.select("doc_id").distinct(), "doc_id")
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS))  # bounded by the constant
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").orderBy("doc_id", "text").select("text", "domain").toPandas()
-    return DomainModel([(t or "").encode() for t in rows["text"]], rows["domain"].tolist() or ["unknown"])
+
+    def fit_rows(rows: list[dict]) -> DomainModel:
+        return DomainModel([(r.pop("text") or "").encode() for r in rows], [r["domain"] for r in rows] or ["unknown"])
+
+    return fit_in_task(docs.select("doc_id", "text").join(sample, "doc_id"), fit_rows)
 
 
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, words_of
+from mercato.llm.common import KNOWN_WORDS, Ids, fit_in_task, map_texts, words_of
 
 # Labelled documents that the model is fitted on, by class.
 TRAIN_TOXIC, TRAIN_CLEAN = 1000, 2000
@@ -228,10 +228,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     pick = lambda y, n: known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = F.broadcast(pick(1, TRAIN_TOXIC).union(pick(0, TRAIN_CLEAN)))  # bounded by the two constants
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").orderBy("doc_id").select("text", "toxic").toPandas()
-    toxic = rows["toxic"].to_numpy(np.int64)
-    weight = tuple(sizes.get(y, 0) / max(1, int((toxic == y).sum())) for y in (0, 1))
-    return fit([(t or "").encode() for t in rows["text"]], toxic, weight)
+
+    def fit_rows(rows: list[dict]) -> ToxicityModel:
+        toxic = np.array([r["toxic"] for r in rows], np.int64)
+        weight = tuple(sizes.get(y, 0) / max(1, int((toxic == y).sum())) for y in (0, 1))
+        return fit([(r.pop("text") or "").encode() for r in rows], toxic, weight)
+
+    return fit_in_task(docs.select("doc_id", "text").join(sample, "doc_id"), fit_rows)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
