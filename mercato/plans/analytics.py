@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import geo, metrics, reports, rfm
+from mercato.operators import geo, insights, metrics, reports, rfm
 from mercato.operators.facts import delivered_item_facts as _facts
 from mercato.schemas import RFM_SUMMARY_SCHEMA
 from mercato.session import job_dir
@@ -217,3 +217,35 @@ def report_delay_vs_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_rfm_segments(rfm.rfm_summary(rfm_segments(spark, folder)))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.payment_reconciliation(*_t(spark, folder, "shop_orders", "order_items", "payments"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.sales_cube(*_t(spark, folder, "shop_orders", "order_items", "customers", "products", "category_translation"))
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.seller_scorecard(*_t(spark, folder, "shop_orders", "order_items", "customers", "sellers", "reviews"))
+
+
+def customer_geography(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_geography(*_t(spark, folder, "shop_orders", "order_items", "customers", "geolocation"))
+
+
+def category_delay_vs_review(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_delay_vs_review(*_t(spark, folder, "shop_orders", "order_items", "products", "category_translation", "reviews"))
+
+
+def repeat_order_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.repeat_order_timing(*_t(spark, folder, "shop_orders", "order_items", "customers"))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.bought_together(*_t(spark, folder, "shop_orders", "order_items"))
+
+
+def review_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.review_word_scores(*_t(spark, folder, "reviews"))

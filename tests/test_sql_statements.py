@@ -4,7 +4,7 @@ the same tables."""
 import pytest
 
 from mercato.operators import cleaning as c
-from mercato.operators import facts, geo, metrics, quality, reports, rfm
+from mercato.operators import facts, geo, insights, metrics, quality, reports, rfm
 from mercato.plans import analytics, cleaning
 from tests.conftest import data_dir, duckdb_over
 from tests.helpers import assert_same_rows
@@ -32,6 +32,14 @@ CASES = [
     (analytics.review_score_distribution, metrics.REVIEW_SCORE_DISTRIBUTION_SQL),
     (analytics.state_flow_delays, metrics.STATE_FLOW_DELAYS_SQL),
     (analytics.review_answer_days, metrics.REVIEW_ANSWER_DAYS_SQL),
+    (analytics.payment_reconciliation, insights.PAYMENT_RECONCILIATION_SQL),
+    (analytics.sales_cube, insights.SALES_CUBE_SQL),
+    (analytics.seller_scorecard, insights.SELLER_SCORECARD_SQL),
+    (analytics.customer_geography, insights.CUSTOMER_GEOGRAPHY_SQL),
+    (analytics.category_delay_vs_review, insights.CATEGORY_DELAY_VS_REVIEW_SQL),
+    (analytics.repeat_order_timing, insights.REPEAT_ORDER_TIMING_SQL),
+    (analytics.bought_together, insights.BOUGHT_TOGETHER_SQL),
+    (analytics.review_word_scores, insights.REVIEW_WORD_SCORES_SQL),
     (analytics.report_monthly_revenue, reports.REPORT_MONTHLY_REVENUE_SQL),
     (analytics.report_top_categories, reports.REPORT_TOP_CATEGORIES_SQL),
     (analytics.report_top_states, reports.REPORT_TOP_STATES_SQL),
