@@ -7,10 +7,11 @@ earliest point's shingle. Two signatures then agree in a register with
 probability equal to the probability Jaccard similarity. A shingle stops as
 soon as its next point comes later than every register's current one.
 
-Signatures are cut into bands. Documents that share a band are compared with
-the band's leaders, not with each other, and a link counts only if the exact
-Jaccard similarity of the shingle sets reaches the threshold. Linked documents
-form one group.
+Signatures are cut into bands. Documents that share a band are first compared
+with the band's leaders, and a link counts only if the exact Jaccard similarity
+of the shingle sets reaches the threshold. Linked documents form one group.
+Where a band then still holds several groups, the documents outside its largest
+group are compared with all others of the band.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ REGISTERS, BAND_ROWS = 64, 4  # a pair at 0.8 shares no band once in 5,000 times
 # Documents of a band that the others are compared with.
 LEADERS = 8
 
+# Bands with more documents than this outside their largest group rest on their
+# leaders alone, so that work grows with the documents and not with their square.
+STRAYS = 32
+
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -83,8 +88,9 @@ def prob_min_hash(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_do
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per row doc_id, ``same`` (equal for equal shingle sets), ``bands`` and
-    ``shingles`` (ascending 32-bit hashes). Texts without words have none."""
+    """Per row doc_id, ``same`` (equal for equal shingle sets), ``bands``,
+    ``size`` (number of shingles) and ``shingles`` (ascending 32-bit hashes).
+    Texts without words have none."""
 
     def factory():
         known: dict = {"words": Ids(), "hashes": np.zeros(0, np.uint64)}
@@ -110,12 +116,13 @@ def sketch(docs: DataFrame) -> DataFrame:
             return [
                 pa.array(same, pa.int64()),
                 pa.array([list(b) if s else [] for b, s in zip(bands, sets)], pa.list_(pa.int64())),
+                pa.array([len(s) // 4 for s in sets], pa.int32()),
                 pa.array(sets, pa.binary()),
             ]
 
         return work
 
-    return map_texts(docs.select("doc_id", "text"), "text", "same long, bands array<long>, shingles binary", factory)
+    return map_texts(docs.select("doc_id", "text"), "text", "same long, bands array<long>, size int, shingles binary", factory)
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -162,6 +169,22 @@ def components(links: DataFrame) -> DataFrame:
     return out
 
 
+def stray_pairs(shared: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``shared`` (band, doc_id, size) that may be similar but
+    stand in different ``groups`` (id, group): for each band, everything outside
+    its largest group with all its other documents."""
+    own = F.coalesce("group", "doc_id").alias("group")
+    placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", "size", own)
+    placed = stage(placed, "placed")
+    parts = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
+    bands = bands.withColumn("strays", F.col("n") - F.col("main.n")).where(F.col("strays").between(1, STRAYS))
+    strays = placed.join(bands.select("band", F.col("main.group").alias("main")), "band").where("group != main")
+    pairs = strays.alias("x").join(placed.alias("y"), "band").where("x.group != y.group")
+    pairs = pairs.where(F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size"))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per distinct doc_id its ``group_id``: the smallest doc_id among the
     documents linked to it directly or through others.
@@ -176,10 +199,10 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     # Documents with equal shingle sets continue as one.
     firsts = stage(with_words.groupBy("same").agg(F.min("doc_id").alias("first_id")), "firsts")
     copies = with_words.select("doc_id", "same").join(firsts, "same").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    distinct = with_words.select("doc_id", "same", "bands").join(firsts.select("same", F.col("first_id").alias("doc_id")), ["same", "doc_id"])
+    distinct = with_words.select("doc_id", "same", "bands", "size").join(firsts.select("same", F.col("first_id").alias("doc_id")), ["same", "doc_id"])
 
     # Bands that several documents share, with each document's number of bandmates.
-    members = stage(distinct.select("doc_id", F.explode("bands").alias("band")).distinct(), "bands")
+    members = stage(distinct.select("doc_id", "size", F.explode("bands").alias("band")).distinct(), "bands")
     sizes = stage(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band-sizes")
     shared = stage(members.join(sizes, "band"), "shared-bands")
     mates = shared.groupBy("doc_id").agg(F.sum("n").alias("mates"))
@@ -200,9 +223,15 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     # What is unlike its band's first leader is compared with the others.
     unlike = first_pairs.join(tried.where("not linked"), ["a", "b"]).select("band", "a")
     more = unlike.join(leaders.where("place > 1"), "band").where("a != b").select("a", "b").distinct()
-    again = similar(more.join(tried, ["a", "b"], "left_anti"), sets, threshold)
+    again = stage(similar(more.join(tried, ["a", "b"], "left_anti"), sets, threshold), "tried")
+
+    # Links that no leader takes part in.
+    tried = tried.union(again)
+    links = tried.where("linked").select("a", "b")
+    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = stray_pairs(shared, components(links), threshold).join(known, ["a", "b"], "left_anti")
+    links = links.union(similar(rest, sets, threshold).where("linked").select("a", "b"))
 
-    links = tried.where("linked").select("a", "b").union(again.where("linked").select("a", "b"))
     groups = components(links.union(copies))
     ids = sketches.select("doc_id").distinct()
     found = ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

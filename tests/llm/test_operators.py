@@ -101,10 +101,8 @@ def test_items_in_several_passes_count_each_word_once(spark, docs, monkeypatch):
 
 # ---- near copies
 
-def test_groups_equal_those_of_all_pairs(spark, docs):
-    base = invented(7, 300).split(" ")
-    copies = [(100 + n, " ".join(w for k, w in enumerate(base) if k != 30 * n), "en", None, None) for n in range(8)]
-    table = docs.union(spark.createDataFrame(copies, DOCS))
+def plain_groups(table) -> dict[int, int]:
+    """Each document's group, by comparing all pairs."""
     sets = {}
     for r in table.where("doc_id is not null").collect():
         w = words_of((r.text or "").encode())
@@ -115,6 +113,14 @@ def test_groups_equal_those_of_all_pairs(spark, docs):
             if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
+    return group
+
+
+def test_groups_equal_those_of_all_pairs(spark, docs):
+    base = invented(7, 300).split(" ")
+    copies = [(100 + n, " ".join(w for k, w in enumerate(base) if k != 30 * n), "en", None, None) for n in range(8)]
+    table = docs.union(spark.createDataFrame(copies, DOCS))
+    group = plain_groups(table)
     assert dict(rows_of(near_copies.near_copy_groups(table))) == group
     kept = near_copies.without_near_copies(table)
     assert kept.columns == table.columns
@@ -123,6 +129,17 @@ def test_groups_equal_those_of_all_pairs(spark, docs):
     assert rows_of(near_copies.near_copy_groups(docs.limit(0))) == []
 
 
+def test_chains_of_copies_are_linked_without_their_leaders(spark):
+    rows = []
+    for family in range(40):
+        words = invented(100 + family, 400).split(" ")
+        rows += [(20 * family + n, " ".join(words[20 * n : 20 * n + 200])) for n in range(9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    group = plain_groups(table)
+    assert len(set(group.values())) == 40
+    assert dict(rows_of(near_copies.near_copy_groups(table))) == group
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(0)
     both, own = rng.integers(0, 2**63, 900, dtype=np.uint64), rng.integers(0, 2**63, 200, dtype=np.uint64)
