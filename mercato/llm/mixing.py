@@ -20,6 +20,9 @@ from mercato.llm.common import KNOWN_WORDS, Ids, fit_in_task, map_texts, stage,
 # Labelled documents that the classifier is fitted on.
 TRAIN_DOCS = 4000
 
+# Steps after which the rates so far are stored, so that a step's plan stays small.
+STORE_EVERY = 8
+
 # Without given targets, a domain's target share is in proportion to its share
 # of all tokens to this power, which lifts small domains.
 FLATTENING = 0.7
@@ -123,13 +126,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, toler
     curvature = np.sqrt(scale)[:, None] * values[: k * k].reshape(k, k) * np.sqrt(scale)
     step = 1 / max(1e-12, np.linalg.eigvalsh(curvature).max())
     rate, totals = F.lit(1.0), values[k * k :]
-    for _ in range(steps):
+    stored, recent = members.select("n_words", "domains"), F.lit(1.0)  # recent: the rate, from what is stored
+    for n in range(1, steps + 1):
         off = (totals - targets) * scale
         if np.abs(off).max() <= tolerance:
             break
         move = sum((F.lit(float(step * off[i])) * at(i) for i in range(k)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - move)
-        before, totals = totals, np.array([x or 0.0 for x in members.agg(*total(rate)).first()])
+        rate, recent = (F.greatest(F.lit(float(least)), r - move) for r in (rate, recent))
+        if n % STORE_EVERY == 0:
+            stored, recent = stage(stored.select("n_words", "domains", recent.alias("rate")), "rates"), F.col("rate")
+        before, totals = totals, np.array([x or 0.0 for x in stored.agg(*total(recent)).first()])
         if np.abs((totals - before) * scale).max() < tolerance / 100:
             break
     return rate
