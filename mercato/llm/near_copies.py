@@ -10,8 +10,9 @@ soon as its next point comes later than every register's current one.
 Signatures are cut into bands. Documents that share a band are first compared
 with the band's leaders, and a link counts only if the exact Jaccard similarity
 of the shingle sets reaches the threshold. Linked documents form one group.
-Where a band then still holds several groups, the documents outside its largest
-group are compared with all others of the band.
+Where a band then still holds several groups, its documents are compared with
+all those of other groups that share one of their rarest shingles early enough
+for the two to be similar; this finds every link that the leaders missed.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ REGISTERS, BAND_ROWS = 64, 4  # a pair at 0.8 shares no band once in 5,000 times
 # Documents of a band that the others are compared with.
 LEADERS = 8
 
-# Bands with more documents than this outside their largest group rest on their
-# leaders alone, so that work grows with the documents and not with their square.
-STRAYS = 32
+# Shingles are counted by this many of their last bits, so that the counts stay small.
+COUNTED_BITS = 18
 
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -169,19 +169,65 @@ def components(links: DataFrame) -> DataFrame:
     return out
 
 
-def stray_pairs(shared: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of ``shared`` (band, doc_id, size) that may be similar but
-    stand in different ``groups`` (id, group): for each band, everything outside
-    its largest group with all its other documents."""
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` end in each value of ``COUNTED_BITS`` bits."""
+
+    def run(batches):
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "shingles"):
+                found = np.frombuffer(b"".join(part.column("shingles").to_pylist()), "<u4")
+                total += np.bincount(found & (len(total) - 1), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["ending", "n"])
+
+    rows = sets.select("shingles").mapInArrow(run, "ending long, n long").groupBy("ending").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[rows["ending"].to_numpy(np.int64)] = rows["n"]
+    return counts
+
+
+def rare_shingles(sets: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
+    """The shingles of each of ``sets`` (doc_id, group, shingles) that can be
+    the rarest one it shares with a similar set.
+
+    ``reach`` is the size of the largest set that can be similar if it is: the
+    common shingles are then among those from here on, and two similar sets have
+    at least threshold / (1 + threshold) of their summed sizes in common.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "shingles"):
+                rarest, reach, sizes, kept = [], [], [], []
+                for own in part.column("shingles").to_pylist():
+                    own = np.frombuffer(own, "<u4").astype(np.int64)
+                    own = np.sort(counts[own & (len(counts) - 1)] << 32 | own) & 0xFFFFFFFF
+                    most = (len(own) - np.arange(len(own))) * (1 + threshold) / threshold - len(own) + 1e-6
+                    n = int((most >= threshold * len(own)).sum())
+                    rarest.append(own[:n])
+                    reach.append(most[:n])
+                    sizes.append(len(own))
+                    kept.append(n)
+                of = np.repeat(np.arange(len(kept)), kept)
+                columns = [pa.array(np.concatenate(rarest)), pa.array(np.concatenate(reach)), pa.array(np.array(sizes)[of])]
+                yield pa.RecordBatch.from_arrays([*columns, *(part.column(c).take(pa.array(of)) for c in ("doc_id", "group"))], names)
+
+    names = ["shingle", "reach", "size", "doc_id", "group"]
+    return sets.select("doc_id", "group", "shingles").mapInArrow(run, "shingle long, reach double, size long, doc_id long, group long")
+
+
+def stray_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of documents in different ``groups`` (id, group), among them
+    all similar ones that share a band of ``shared`` (band, doc_id)."""
     own = F.coalesce("group", "doc_id").alias("group")
-    placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", "size", own)
-    placed = stage(placed, "placed")
-    parts = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
-    bands = parts.groupBy("band").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
-    bands = bands.withColumn("strays", F.col("n") - F.col("main.n")).where(F.col("strays").between(1, STRAYS))
-    strays = placed.join(bands.select("band", F.col("main.group").alias("main")), "band").where("group != main")
-    pairs = strays.alias("x").join(placed.alias("y"), "band").where("x.group != y.group")
-    pairs = pairs.where(F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size"))
+    placed = stage(shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", own), "placed")
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    open_docs = stage(placed.join(mixed.select("band"), "band").select("doc_id", "group").distinct(), "open")
+    rare = stage(rare_shingles(sets.join(open_docs, "doc_id"), shingle_counts(sets), threshold), "rare-shingles")
+    # The smaller set of a pair comes first, so it must reach at least its own size.
+    pairs = rare.where("reach >= size").alias("x").join(rare.alias("y"), "shingle")
+    pairs = pairs.where("x.group != y.group and x.size <= y.size and x.reach >= y.size and y.reach >= x.size")
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
@@ -229,7 +275,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     tried = tried.union(again)
     links = tried.where("linked").select("a", "b")
     known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stray_pairs(shared, components(links), threshold).join(known, ["a", "b"], "left_anti")
+    rest = stray_pairs(shared, components(links), sets, threshold).join(known, ["a", "b"], "left_anti")
     links = links.union(similar(rest, sets, threshold).where("linked").select("a", "b"))
 
     groups = components(links.union(copies))

@@ -140,6 +140,19 @@ def test_chains_of_copies_are_linked_without_their_leaders(spark):
     assert dict(rows_of(near_copies.near_copy_groups(table))) == group
 
 
+def test_copies_unlike_all_leaders_of_a_large_band_are_linked(spark, monkeypatch):
+    sketch, one_band = near_copies.sketch, F.array(F.lit(1).cast("long"))
+    monkeypatch.setattr(near_copies, "sketch", lambda docs: sketch(docs).withColumn("bands", one_band))
+    rows = []
+    for pair in range(50):
+        words = invented(500 + pair, 60).split(" ")
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[3:]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    group = plain_groups(table)
+    assert len(set(group.values())) == 50
+    assert dict(rows_of(near_copies.near_copy_groups(table))) == group
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(0)
     both, own = rng.integers(0, 2**63, 900, dtype=np.uint64), rng.integers(0, 2**63, 200, dtype=np.uint64)
