@@ -59,7 +59,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 @pipeline_stage
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once; those of scarce languages more often."""
-    mixed = mixing.mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    mixed = mixing.mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
 
 

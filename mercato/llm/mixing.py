@@ -10,12 +10,16 @@ one number per domain returns to the driver.
 
 from __future__ import annotations
 
+import os
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import KNOWN_WORDS, Ids, fit_in_task, map_texts, stage, words_of
+from mercato.llm.common import Ids, fit_in_task, map_texts, stage, words_of
+from mercato.llm.token_files import PieceEncoder
 
 # Labelled documents that the classifier is fitted on.
 TRAIN_DOCS = 4000
@@ -82,51 +86,61 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str) -> DomainModel:
     return fit_in_task(docs.select("doc_id", "text").join(sample, "doc_id"), fit_rows)
 
 
-def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``docs`` with ``n_words`` and ``domains``, the posterior of every domain
-    in the order of ``model.names``. Without words it is the prior."""
+def memberships(docs: DataFrame, model: DomainModel, tokenizer_file: str) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_tokens`` and ``domains``, the posterior of
+    every domain in the order of ``model.names``. Without words it is the prior."""
+    k = len(model.names)
 
     def factory():
-        known: dict = {"words": Ids(), "scores": np.zeros((0, len(model.names)))}
-
-        def work(texts: list[bytes]) -> list[pa.Array]:
-            if len(known["words"]) > KNOWN_WORDS:
-                known["words"], known["scores"] = Ids(), np.zeros((0, len(model.names)))
-            split = [words_of(t) for t in texts]
-            counts = np.array([len(w) for w in split])
-            words = known["words"]
+        encoder, words = PieceEncoder(tokenizer_file), Ids()
+        # Per piece its number of words and the sum of their scores.
+        known: dict = {"pieces": None}
+
+        def learn() -> None:
+            if known["pieces"] is not encoder.pieces:
+                known.update(pieces=encoder.pieces, sums=np.zeros((0, k + 1)), words=np.zeros((0, k)))
+                words.clear()
+            split = [words_of(p.encode()) for p in islice(encoder.pieces, len(known["sums"]), None)]
+            of = np.repeat(np.arange(len(split)), [len(w) for w in split])
             index = words.of([w for own in split for w in own])
-            known["scores"] = np.concatenate([known["scores"], model.word_scores(words.new)])
+            known["words"] = np.concatenate([known["words"], model.word_scores(words.new)])
             words.new = []
-            scores, some, ends = np.zeros((len(texts), len(model.names))), counts > 0, np.cumsum(counts)
-            if some.any():
-                scores[some] = np.add.reduceat(known["scores"][index], (ends - counts)[some])
-            return [pa.array(counts, pa.int64()), pa.array(list(model.posterior(scores)), pa.list_(pa.float64()))]
+            scores = known["words"][index]
+            sums = [np.bincount(of, weights, len(split)) for weights in (None, *scores.T)]
+            known["sums"] = np.concatenate([known["sums"], np.stack(sums, 1)])
+
+        def work(texts: list[bytes]) -> list[pa.Array]:
+            index, starts = encoder.look_up(texts)
+            learn()
+            sums = np.add.reduceat(known["sums"][index], starts[:-1])  # every text has a piece, if an empty one
+            tokens = np.add.reduceat(np.array(encoder.lengths)[index], starts[:-1])
+            posterior = model.posterior(sums[:, 1:])
+            return [pa.array(sums[:, 0].astype(np.int64)), pa.array(tokens, pa.int64()), pa.array(list(posterior), pa.list_(pa.float64()))]
 
         return work
 
-    return map_texts(docs, "text", "n_words long, domains array<double>", factory, keep_text=True)
+    return map_texts(docs, "text", "n_words long, n_tokens long, domains array<double>", factory, keep_text=True)
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, tolerance: float = 1e-3, steps: int = 100) -> Column:
-    """The rate of each row of ``members`` (n_words, domains) as a column.
+    """The rate of each row of ``members`` (n_tokens, domains) as a column.
 
     Starting from 1, the rates move against the gradient of the squared
-    distance between expected and target words, each domain's distance being
+    distance between expected and target tokens, each domain's distance being
     divided by its target, and are cut off below ``least``. It ends when all
     totals are within ``tolerance`` of their targets, or stop moving.
     """
     k = len(targets)
     at = lambda i: F.col("domains")[i]
-    total = lambda rate: [F.sum(rate * F.col("n_words") * at(i)).alias(f"t{i}") for i in range(k)]
-    cross = [F.sum(F.col("n_words") * at(i) * at(j)).alias(f"c{i}_{j}") for i in range(k) for j in range(k)]
+    total = lambda rate: [F.sum(rate * F.col("n_tokens") * at(i)).alias(f"t{i}") for i in range(k)]
+    cross = [F.sum(F.col("n_tokens") * at(i) * at(j)).alias(f"c{i}_{j}") for i in range(k) for j in range(k)]
     row = members.agg(*cross, *total(F.lit(1.0))).first()
     scale = 1 / np.maximum(targets, 1.0)
     values = np.array([x or 0.0 for x in row])
     curvature = np.sqrt(scale)[:, None] * values[: k * k].reshape(k, k) * np.sqrt(scale)
     step = 1 / max(1e-12, np.linalg.eigvalsh(curvature).max())
     rate, totals = F.lit(1.0), values[k * k :]
-    stored, recent = members.select("n_words", "domains"), F.lit(1.0)  # recent: the rate, from what is stored
+    stored, recent = members.select("n_tokens", "domains"), F.lit(1.0)  # recent: the rate, from what is stored
     for n in range(1, steps + 1):
         off = (totals - targets) * scale
         if np.abs(off).max() <= tolerance:
@@ -134,17 +148,24 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, toler
         move = sum((F.lit(float(step * off[i])) * at(i) for i in range(k)), F.lit(0.0))
         rate, recent = (F.greatest(F.lit(float(least)), r - move) for r in (rate, recent))
         if n % STORE_EVERY == 0:
-            stored, recent = stage(stored.select("n_words", "domains", recent.alias("rate")), "rates"), F.col("rate")
+            stored, recent = stage(stored.select("n_tokens", "domains", recent.alias("rate")), "rates"), F.col("rate")
         before, totals = totals, np.array([x or 0.0 for x in stored.agg(*total(recent)).first()])
         if np.abs((totals - before) * scale).max() < tolerance / 100:
             break
     return rate
 
 
-def mix(docs: DataFrame, labels: DataFrame, domain: str = "lang", shares: dict[str, float] | None = None, least: float = 1.0) -> DataFrame:
-    """``docs`` with n_words, domains, ``rate`` and ``copies``.
+def mix(
+    docs: DataFrame,
+    labels: DataFrame,
+    tokenizer_file: str,
+    domain: str = "lang",
+    shares: dict[str, float] | None = None,
+    least: float = 1.0,
+) -> DataFrame:
+    """``docs`` with n_words, n_tokens, domains, ``rate`` and ``copies``.
 
-    ``shares`` gives each domain's part of the mix; by default small domains
+    ``shares`` gives each domain's part of the mix's tokens; by default small domains
     are lifted by ``FLATTENING``. The mix is as large as it must be for the
     domain that is furthest above its share to appear once. No rate is below
     ``least``: at 1 every document stays, at 0 domains may also shrink.
@@ -152,8 +173,8 @@ def mix(docs: DataFrame, labels: DataFrame, domain: str = "lang", shares: dict[s
     so that the expected number equals the rate. An empty table stays empty.
     """
     model = fit_domains(docs, labels, domain)
-    members = stage(memberships(docs, model), "memberships")
-    sums = [F.sum(F.col("n_words") * F.col("domains")[i]) for i in range(len(model.names))]
+    members = stage(memberships(docs, model, tokenizer_file), "memberships")
+    sums = [F.sum(F.col("n_tokens") * F.col("domains")[i]) for i in range(len(model.names))]
     have = np.array([x or 0.0 for x in members.agg(*sums).first()])
     want = have**FLATTENING if shares is None else np.array([shares.get(n, 0.0) for n in model.names])
     want = want / max(want.sum(), 1e-12)
@@ -166,5 +187,5 @@ def mix(docs: DataFrame, labels: DataFrame, domain: str = "lang", shares: dict[s
 def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rate of each of the ``documents`` in a mix of languages."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
-    mixed = mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mixed.select("doc_id", "n_words", "domains", "rate", "copies")
+    mixed = mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return mixed.select("doc_id", "n_words", "n_tokens", "domains", "rate", "copies")

@@ -83,8 +83,9 @@ class PieceEncoder:
             self.starts.append(start)
             self.lengths.append(len(self.flat) - start)
 
-    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text."""
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces in order, and where each text's pieces
+        start, with the end of the last."""
         if len(self.pieces) > KNOWN_WORDS:
             self.forget()
         words: list[str] = []
@@ -95,9 +96,14 @@ class PieceEncoder:
             words += own
         index = self.pieces.of(words)
         self.learn()
+        return index, np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and the number of ids of each text."""
+        index, starts = self.look_up(texts)
         lengths = np.array(self.lengths)[index]
         ids = np.array(self.flat, np.uint32)[take_ranges(np.array(self.starts)[index], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[starts]
         return ids, np.diff(ends)
 
 

@@ -202,15 +202,20 @@ def test_chain_marginals_equal_those_of_all_paths():
 
 # ---- mixing
 
-def test_rates_meet_the_target_shares(spark):
+def test_rates_meet_the_target_shares_of_tokens(spark):
+    from tokenizers import Tokenizer
+
     rows = [(n, invented(n, 80, "abcde" if n % 5 else "vwxyz"), "ab" if n % 5 else "vw", "extra") for n in range(400)]
     docs = spark.createDataFrame([*rows, (1000, None, None, None)], "doc_id long, text string, lang string, rate string").drop("rate")
-    mixed = mixing.mix(docs, docs.select("doc_id"), shares={"ab": 0.5, "vw": 0.5}).toPandas()
-    words = np.stack(mixed["domains"]) * mixed["n_words"].to_numpy()[:, None]
-    totals = (words * mixed["rate"].to_numpy()[:, None]).sum(0)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    mixed = mixing.mix(docs, docs.select("doc_id"), file, shares={"ab": 0.5, "vw": 0.5}).toPandas()
+    encode = Tokenizer.from_file(file).encode
+    tokens = np.array([len(encode(t or "", add_special_tokens=False).ids) for t in mixed["text"]])
+    assert mixed["n_words"].tolist() == [len(words_of((t or "").encode())) for t in mixed["text"]]
+    totals = (np.stack(mixed["domains"]) * tokens[:, None] * mixed["rate"].to_numpy()[:, None]).sum(0)
     assert abs(totals[0] / totals.sum() - 0.5) < 0.002
     assert mixed["copies"].min() >= 1 and (abs(mixed["copies"] - mixed["rate"]) < 1.001).all()
-    assert mixing.mix(docs.limit(0), docs.select("doc_id")).count() == 0
+    assert mixing.mix(docs.limit(0), docs.select("doc_id"), file).count() == 0
 
 
 # ---- nearest neighbours
