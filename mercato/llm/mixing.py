@@ -2,9 +2,8 @@
 
 A classifier fitted on labelled documents predicts how likely each text
 belongs to each domain. With these soft memberships, the expected tokens of a
-domain are a weighted sum over all documents. Projected gradient steps on the
-least-squares distance to the target totals find a rate for every document:
-how often it is to appear on average. Spark sums the totals in each step; only
+domain are a weighted sum over all documents. Newton steps towards the target
+totals find a rate for every document: how often it is to appear on average. Spark sums the totals in each step; only
 one number per domain returns to the driver.
 """
 
@@ -24,8 +23,9 @@ from mercato.llm.token_files import PieceEncoder
 # Labelled documents that the classifier is fitted on.
 TRAIN_DOCS = 4000
 
-# Steps after which the rates so far are stored, so that a step's plan stays small.
-STORE_EVERY = 8
+# How much larger than needed for certain memberships a mix may become, where
+# unsure ones keep documents of one domain from being repeated alone.
+GROWTH = (1.0, 1.05, 1.25, 2.0, 5.0)
 
 # Without given targets, a domain's target share is in proportion to its share
 # of all tokens to this power, which lifts small domains.
@@ -122,37 +122,51 @@ def memberships(docs: DataFrame, model: DomainModel, tokenizer_file: str) -> Dat
     return map_texts(docs, "text", "n_words long, n_tokens long, domains array<double>", factory, keep_text=True)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, tolerance: float = 1e-3, steps: int = 100) -> Column:
-    """The rate of each row of ``members`` (n_tokens, domains) as a column.
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, tolerance: float = 1e-3, steps: int = 40) -> Column | None:
+    """The rate of each row of ``members`` (n_tokens, domains) as a column:
+    the rates nearest to 1, and not below ``least``, with which the expected
+    tokens of every domain are within ``tolerance`` of its target. None if
+    there are no such rates.
 
-    Starting from 1, the rates move against the gradient of the squared
-    distance between expected and target tokens, each domain's distance being
-    divided by its target, and are cut off below ``least``. It ends when all
-    totals are within ``tolerance`` of their targets, or stop moving.
+    Such a rate is 1 plus a lift for each domain, weighted by the row's
+    memberships and cut off below ``least``. Newton steps find the lifts: the
+    distances from the targets are scaled by the inverse of the domain-by-domain
+    matrix of the rows that are not cut off, so small domains get there as fast
+    as large ones.
     """
     k = len(targets)
-    at = lambda i: F.col("domains")[i]
-    total = lambda rate: [F.sum(rate * F.col("n_tokens") * at(i)).alias(f"t{i}") for i in range(k)]
-    cross = [F.sum(F.col("n_tokens") * at(i) * at(j)).alias(f"c{i}_{j}") for i in range(k) for j in range(k)]
-    row = members.agg(*cross, *total(F.lit(1.0))).first()
-    scale = 1 / np.maximum(targets, 1.0)
-    values = np.array([x or 0.0 for x in row])
-    curvature = np.sqrt(scale)[:, None] * values[: k * k].reshape(k, k) * np.sqrt(scale)
-    step = 1 / max(1e-12, np.linalg.eigvalsh(curvature).max())
-    rate, totals = F.lit(1.0), values[k * k :]
-    stored, recent = members.select("n_tokens", "domains"), F.lit(1.0)  # recent: the rate, from what is stored
-    for n in range(1, steps + 1):
-        off = (totals - targets) * scale
-        if np.abs(off).max() <= tolerance:
-            break
-        move = sum((F.lit(float(step * off[i])) * at(i) for i in range(k)), F.lit(0.0))
-        rate, recent = (F.greatest(F.lit(float(least)), r - move) for r in (rate, recent))
-        if n % STORE_EVERY == 0:
-            stored, recent = stage(stored.select("n_tokens", "domains", recent.alias("rate")), "rates"), F.col("rate")
-        before, totals = totals, np.array([x or 0.0 for x in stored.agg(*total(recent)).first()])
-        if np.abs((totals - before) * scale).max() < tolerance / 100:
-            break
-    return rate
+    at, tokens = lambda i: F.col("domains")[i], F.col("n_tokens")
+    root = 1 / np.sqrt(np.maximum(np.where(targets > 0, targets, targets.sum()), 1.0))
+
+    def column(lifts: np.ndarray) -> Column:
+        return sum((F.lit(float(x)) * at(i) for i, x in enumerate(lifts)), F.lit(1.0))
+
+    def state(lifts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the steps make smallest, its slope (the distances), and its curvature."""
+        free, rate = F.col("raw") >= least, F.greatest(F.lit(float(least)), F.col("raw"))
+        height = F.sum(tokens * rate * (F.col("raw") - rate / 2))
+        total = [F.sum(tokens * rate * at(i)) for i in range(k)]
+        cross = [F.sum(F.when(free, tokens * at(i) * at(j))) for i in range(k) for j in range(k)]
+        row = members.select("n_tokens", "domains", column(lifts).alias("raw")).agg(height, *total, *cross).first()
+        values = np.array([x or 0.0 for x in row])
+        return values[0] - lifts @ targets, values[1 : k + 1] - targets, values[k + 1 :].reshape(k, k)
+
+    lifts = np.zeros(k)
+    height, off, curvature = state(lifts)
+    if (targets < (off + targets) * (least / max(1.0, least)) * (1 - tolerance)).any():
+        return None  # a domain has too much even at the least rate
+    for _ in range(steps):
+        if np.abs(off * root**2).max(initial=0.0) <= tolerance:
+            return F.greatest(F.lit(float(least)), column(lifts))
+        scaled = root[:, None] * curvature * root + 1e-9 * np.eye(k)
+        move, part = -root * np.linalg.solve(scaled, root * off), 1.0
+        while (new := state(lifts + part * move))[0] > height + 1e-4 * part * (off @ move) + 1e-12 * abs(height):
+            part /= 4
+            if part < 1e-9:
+                return None
+        lifts = lifts + part * move
+        height, off, curvature = new
+    return None
 
 
 def mix(
@@ -167,7 +181,9 @@ def mix(
 
     ``shares`` gives each domain's part of the mix's tokens; by default small domains
     are lifted by ``FLATTENING``. The mix is as large as it must be for the
-    domain that is furthest above its share to appear once. No rate is below
+    domain that is furthest above its share to appear once, or up to the last of
+    ``GROWTH`` times that where the shares need it; shares that still cannot be
+    met are an error. No rate is below
     ``least``: at 1 every document stays, at 0 domains may also shrink.
     ``copies`` is the rate rounded up or down by a hash of doc_id and text,
     so that the expected number equals the rate. An empty table stays empty.
@@ -180,7 +196,11 @@ def mix(
     want = want / max(want.sum(), 1e-12)
     size = (have[want > 0] / want[want > 0]).max(initial=0.0)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    rated = members.withColumn("rate", fit_rates(members, want * size, least))
+    rates = (fit_rates(members, want * size * more, least) for more in GROWTH)
+    rate = next((r for r in rates if r is not None), None)
+    if rate is None:
+        raise ValueError(f"no rates of {least} or more give the domains {model.names} the shares {want.round(6).tolist()}")
+    rated = members.withColumn("rate", rate)
     return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")))
 
 

@@ -218,6 +218,21 @@ def test_rates_meet_the_target_shares_of_tokens(spark):
     assert mixing.mix(docs.limit(0), docs.select("doc_id"), file).count() == 0
 
 
+def test_small_domains_reach_their_targets_too(spark):
+    sizes = np.array([6_000_000, 3_000_000, 900_000, 60])
+    rows = [(int(n), [float(i == j) for j in range(4)]) for i, n in enumerate(sizes)]
+    members = spark.createDataFrame(rows, "n_tokens long, domains array<double>")
+    for targets in (np.full(4, 6e6), sizes**0.7 * 6e6 / 6e6**0.7):
+        rates = [r.rate for r in members.select("n_tokens", mixing.fit_rates(members, targets, 1.0).alias("rate")).orderBy(F.desc("n_tokens")).collect()]
+        assert np.allclose(rates * sizes, targets, rtol=1e-3)
+
+
+def test_shares_that_cannot_be_met_are_an_error(spark):
+    docs = spark.createDataFrame([(n, invented(n, 80, "vwxyz" if n % 2 else "abcde"), "vw" if n % 2 else "ab") for n in range(40)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="no rates"):
+        mixing.mix(docs, docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), shares={"ab": 1.0})
+
+
 # ---- nearest neighbours
 
 def test_neighbours_are_nearly_all_found_and_ties_ordered(spark):
