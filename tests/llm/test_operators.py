@@ -332,6 +332,11 @@ def test_blocks_decode_references_and_skip_hidden_text():
     assert [t for _, t, _ in main_text.blocks_of(page)] == ["A&B cd e", "tail"]
 
 
+def test_text_after_closed_drawings_and_custom_elements_is_kept():
+    page = """<p>a<svg class="x" />b<svg title="/>"><text>no</text></svg>c</p><title-bar>d</title-bar><p>e</p><svg/>f<title>no</title>"""
+    assert [t for _, t, _ in main_text.blocks_of(page)] == ["abc", "d", "e", "f"]
+
+
 # ---- token counts
 
 def test_counts_after_random_edits_equal_full_counts():
