@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import KNOWN_WORDS, Ids, slices, stage, take_ranges
+from mercato.llm.common import Ids, slices, stage, take_ranges
 
 # Parts that the ids of the second vocabulary are dealt into.
 BUCKETS = 32
@@ -42,6 +42,9 @@ RUN_BYTES = 8_000_000
 # characters, so what stands between two such places is encoded by itself.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# Words, and characters of them, that a worker keeps before it starts anew.
+KNOWN_WORDS, KNOWN_CHARS = 800_000, 30_000_000
+
 # Bytes of text encoded at once when new words are learned.
 _LEARN_BYTES = 20_000
 
@@ -69,7 +72,8 @@ class Side:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]) -> None:
         self.encode, self.tokens = encode, tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.names = [str(n) for n in range(len(tokens))]
+        # Each id as text, followed by the mark for what comes next in a group.
+        self.names = {mark: np.array([f"{n}{mark}" for n in range(len(tokens))], object) for mark in ",|;"}
         if any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in tokens):
             raise ValueError("the vocabulary has tokens that reach over a blank")
 
@@ -106,7 +110,7 @@ class Aligner:
         self.words, self.size = Ids(), 0
         self.groups: list[str] = []
         self.links = [np.zeros(0, np.int64)]
-        # Per word: whether both sides give back its bytes, tokens of either side, where its links start, and their number.
+        # Per word: its groups as text; whether both sides give back its bytes, tokens of either side, where its links start, and their number.
         self.facts, self.new_facts = np.zeros((0, 5), np.int64), []
         self.n_links = 0
 
@@ -127,7 +131,7 @@ class Aligner:
         self.align(held)
         if new:
             self.links = [np.concatenate(self.links)]
-            self.facts, self.new_facts = np.concatenate([self.facts, np.array(self.new_facts, np.int64)]), []
+            self.facts, self.new_facts = np.concatenate([self.facts, *self.new_facts]), []
 
     def align(self, words: list[str]) -> None:
         """Add what is known of ``words``, encoded as one text."""
@@ -143,30 +147,31 @@ class Aligner:
                     self.align([word])
             else:
                 self.groups.append("")
-                self.new_facts.append((False, 0, 0, self.n_links, 0))
+                self.new_facts.append(np.array([[0, 0, 0, self.n_links, 0]]))
             return
-        ends_a, ends_b = np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b])
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        self.links.append(np.array(b)[at_b] * len(self.first.tokens) + np.array(a)[at_a])
+        a, b = np.array(a), np.array(b)
+        _, at_a, at_b = np.intersect1d(np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b]), assume_unique=True, return_indices=True)
+        self.links.append(b[at_b] * len(self.first.tokens) + a[at_a])
+        # Tokens in the order of their groups, the first side's before the second's.
+        cuts_a, cuts_b = np.append(0, at_a + 1), np.append(0, at_b + 1)
+        group_a, group_b = np.repeat(np.arange(len(at_a)), np.diff(cuts_a)), np.repeat(np.arange(len(at_b)), np.diff(cuts_b))
+        marked = np.empty(len(a) + len(b), object)
+        place_a, place_b = np.arange(len(a)) + cuts_b[group_a], np.arange(len(b)) + cuts_a[group_b + 1]
+        marked[place_a], marked[place_b] = self.first.names[","][a], self.second.names[","][b]
+        marked[place_a[at_a]], marked[place_b[at_b]] = self.first.names["|"][a[at_a]], self.second.names[";"][b[at_b]]
+        # Each word ends with a group.
         ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in words])
-        last = np.searchsorted(ends_a[at_a], ends).tolist()
-        names_a, names_b = [self.first.names[n] for n in a], [self.second.names[n] for n in b]
-        cuts_a, cuts_b = [0, *(at_a + 1).tolist()], [0, *(at_b + 1).tolist()]
-        k = 0
-        for end in last:
-            start = k
-            own = []
-            while k <= end:
-                own.append(f"{','.join(names_a[cuts_a[k] : cuts_a[k + 1]])}|{','.join(names_b[cuts_b[k] : cuts_b[k + 1]])}")
-                k += 1
-            self.groups.append(";".join(own))
-            self.new_facts.append((True, cuts_a[k] - cuts_a[start], cuts_b[k] - cuts_b[start], self.n_links + start, k - start))
-        self.n_links += k
+        last = np.append(0, np.searchsorted(np.cumsum(self.first.lengths[a])[at_a], ends) + 1)
+        edges, parts = (cuts_a[last] + cuts_b[last]).tolist(), marked.tolist()
+        self.groups += ["".join(parts[x:y]) for x, y in zip(edges, edges[1:])]
+        counts = np.diff(cuts_a[last]), np.diff(cuts_b[last]), self.n_links + last[:-1], np.diff(last)
+        self.new_facts.append(np.stack([np.ones(len(words), np.int64), *counts], 1))
+        self.n_links += len(at_a)
 
     def __call__(self, texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
         """For each text its numbers of tokens and links and the digest of its
         groups; then every link's text and number."""
-        if len(self.words) > KNOWN_WORDS or self.size > 30_000_000:
+        if len(self.words) > KNOWN_WORDS or self.size > KNOWN_CHARS:
             self.forget()
         split = [[" " + w for w in _CUT.split(t)] if t else [] for t in texts]
         index = self.words.of([w for own in split for w in own])
@@ -181,8 +186,8 @@ class Aligner:
                 out.append((0, 0, 0, ""))
                 continue
             whole[start:end] = True
-            groups = ";".join([self.groups[n] for n in index[start:end].tolist()])
-            out.append((n_a, n_b, n_links, hashlib.sha256(groups.encode()).hexdigest()))
+            groups = "".join([self.groups[n] for n in index[start:end].tolist()])
+            out.append((n_a, n_b, n_links, hashlib.sha256(groups[:-1].encode()).hexdigest()))
         facts, doc = facts[whole], np.repeat(np.arange(len(texts)), np.diff(ends))[whole]
         return out, np.repeat(doc, facts[:, 4]), self.links[0][take_ranges(facts[:, 3], facts[:, 4])]
 
