@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import slices
+from mercato.llm.common import slices, take_ranges
 
 WINDOW = 20
 
@@ -31,10 +33,10 @@ BLOCK = 1 << 22
 MOST_BLOCKS = 256
 
 # Bytes of text whose windows are sketched, or compared, together in a task.
-SKETCH_BYTES, COMPARE_BYTES = 40_000_000, 12_000_000
+SKETCH_BYTES, COMPARE_BYTES = 16_000_000, 8_000_000
 
 # Bytes of text for each group of windows that one task compares exactly.
-GROUP_BYTES = 48_000_000
+GROUP_BYTES = 32_000_000
 
 # Bytes hashed together; a longer text is cut between words.
 _PIECE = 1_000_000
@@ -125,6 +127,20 @@ def _cells(first: np.ndarray, second: np.ndarray, blocks: int) -> list[np.ndarra
     return [(h >> np.uint64(32)) * np.uint64(blocks * BLOCK) >> np.uint64(32) for h in (first, second)]
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending numbers as the gaps between them, a byte each; 255 goes on."""
+    gaps = np.diff(values, prepend=0).astype(np.int64)
+    long = gaps // 255
+    out = np.full(len(gaps) + int(long.sum()), 255, np.uint8)
+    out[np.arange(len(gaps)) + np.cumsum(long)] = gaps % 255
+    return zstandard.ZstdCompressor(level=1).compress(out.tobytes())
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.cumsum(gaps, dtype=np.int64)[gaps != 255]
+
+
 def repeat_sketch(docs: DataFrame, blocks: int, window: int = WINDOW) -> np.ndarray:
     """Which counters of the corpus's sketch have reached 2: one bit each, in
     two rows of ``blocks`` blocks."""
@@ -136,31 +152,27 @@ def repeat_sketch(docs: DataFrame, blocks: int, window: int = WINDOW) -> np.ndar
             if not hashes:
                 continue
             for row, cells in enumerate(_cells(*map(np.concatenate, zip(*hashes)), blocks)):
-                cells.sort()
+                cells, counts = np.unique(cells, return_counts=True)
                 ends = np.searchsorted(cells, np.arange(blocks + 1, dtype=np.uint64) * np.uint64(BLOCK))
-                again = np.concatenate([[False], cells[1:] == cells[:-1]])
                 for block in np.flatnonzero(np.diff(ends)):
-                    own = (cells[ends[block] : ends[block + 1]] - np.uint64(block * BLOCK)).astype(np.int64)
-                    bits = np.zeros((2, BLOCK), bool)
-                    bits[0, own] = True
-                    bits[1, own[again[ends[block] : ends[block + 1]]]] = True
-                    packed = pa.compress(np.packbits(bits, axis=1).tobytes(), "zstd", asbytes=True)
-                    yield pa.RecordBatch.from_pydict({"block": pa.array([row * blocks + block], pa.int32()), "counters": pa.array([packed], pa.binary())})
+                    own, times = cells[ends[block] : ends[block + 1]] - np.uint64(block * BLOCK), counts[ends[block] : ends[block + 1]]
+                    columns = [pa.array([row * blocks + block], pa.int32()), *(pa.array([pack_sorted(c)], pa.binary()) for c in (own, own[times > 1]))]
+                    yield pa.RecordBatch.from_arrays(columns, ["block", "seen", "again"])
 
     def merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BLOCK // 8), np.uint8)
+        counters = np.zeros(BLOCK, np.uint8)
         for part in parts:
-            for packed in part.column("counters"):
-                new = np.frombuffer(pa.decompress(packed.as_buffer(), total.size, "zstd"), np.uint8).reshape(total.shape)
-                total[1] |= new[1] | (total[0] & new[0])
-                total[0] |= new[0]
-        packed = pa.compress(total[1].tobytes(), "zstd", asbytes=True)
-        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "counters": pa.array([packed], pa.binary())})
-
-    schema = "block int, counters binary"
+            for seen, again in zip(part.column("seen").to_pylist(), part.column("again").to_pylist()):
+                seen = unpack_sorted(seen)
+                counters[seen] = np.minimum(counters[seen] + 1, 2)
+                counters[unpack_sorted(again)] = 2
+        packed = pa.compress(np.packbits(counters > 1).tobytes(), "zstd", asbytes=True)
+        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "repeated": pa.array([packed], pa.binary())})
+
+    parts = docs.select("text").mapInArrow(sketch, "block int, seen binary, again binary")
     out = np.zeros((2 * blocks, BLOCK // 8), np.uint8)
-    for r in docs.select("text").mapInArrow(sketch, schema).groupBy("block").applyInArrow(merge, schema).toLocalIterator():
-        out[r["block"]] = np.frombuffer(pa.decompress(bytes(r["counters"]), BLOCK // 8, "zstd"), np.uint8)
+    for r in parts.groupBy("block").applyInArrow(merge, "block int, repeated binary").toLocalIterator():
+        out[r["block"]] = np.frombuffer(pa.decompress(bytes(r["repeated"]), BLOCK // 8, "zstd"), np.uint8)
     return out.reshape(2, -1)
 
 
@@ -176,20 +188,34 @@ def starts_later(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start:
     return out
 
 
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Rows of ``values`` up to each of ``ends``, as packed bytes."""
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * np.int32(values.dtype.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+_HASH = np.dtype([("first", "<u8"), ("second", "<u4")])  # 96 bits: no two of 10^13 windows collide
 
+# A document, and how many of the starts that follow are its own.
+_OWNER = np.dtype([("id", "<i8"), ("content", "<i8"), ("n", "<i4")])
 
-_HASH = np.dtype([("first", "<u8"), ("second", "<u4")])  # 96 bits: no two of 10^13 windows collide
+
+def _read(column: pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _dealt(to: np.ndarray, doc: np.ndarray, ids: np.ndarray, contents: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Rows of packed entries: for each number in ``to``, the documents that
+    have entries there, and the entries in the documents' order."""
+    order = np.lexsort((doc, to))
+    to, doc, values = to[order], doc[order], [v[order] for v in values]
+    edges = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
+    for a, b in zip(edges, edges[1:]):
+        starts = np.flatnonzero(np.diff(doc[a:b], prepend=-1))
+        owners = np.empty(len(starts), _OWNER)
+        owners["id"], owners["content"], owners["n"] = ids[doc[a:b][starts]], contents[doc[a:b][starts]], np.diff(np.append(starts, b - a))
+        yield int(to[a]), owners.tobytes(), *(v[a:b].tobytes() for v in values)
 
 
 def repeated_starts(docs: DataFrame, sketch: np.ndarray, groups: int, window: int = WINDOW) -> DataFrame:
     """The windows of ``docs`` (id, content, text) that also start earlier.
 
-    Returns id, content and ``starts``, the windows' first words as packed
-    32-bit integers; a document may have several rows.
+    Returns, for each document that has any, id, content and ``starts``: the
+    windows' first words as packed 32-bit integers.
     """
     blocks = sketch.shape[1] * 8 // BLOCK
     shared = docs.sparkSession.sparkContext.broadcast(sketch)  # bounded by MOST_BLOCKS
@@ -200,40 +226,50 @@ def repeated_starts(docs: DataFrame, sketch: np.ndarray, groups: int, window: in
             ids, contents = (np.concatenate([r.column(c).to_numpy() for r in rows]) for c in ("id", "content"))
             found = []
             for n, text in enumerate(t for r in rows for t in r.column("text").cast(pa.large_binary())):
-                f, s = window_hashes(hasher(text.as_buffer() or b""), window) if text.is_valid else window_hashes(np.zeros(0, np.uint64))
+                f, s = window_hashes(hasher(text.as_buffer() or b"") if text.is_valid else np.zeros(0, np.uint64), window)
                 maybe = np.ones(len(f), bool)
                 for counters, cells in zip(repeated, _cells(f, s, blocks)):
-                    maybe &= (counters[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7)))).astype(np.uint8) & 1 == 1
+                    maybe &= counters[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8) & 128 > 0
                 at = np.flatnonzero(maybe)
-                found.append((f[at], s[at].astype(np.uint32), np.full(len(at), n), at.astype(np.int32)))
-            f, s, doc, at = map(np.concatenate, zip(*found))
-            if not len(f):
-                continue
-            # What starts earlier among these texts needs no comparison with others.
-            known = starts_later(f, s, ids[doc], at)
-            group = (f % np.uint64(groups)).astype(np.int32)
-            order = np.lexsort((at, doc, group))
-            f, s, doc, at, known, group = (x[order] for x in (f, s, doc, at, known, group))
-            last = np.flatnonzero(np.concatenate([(doc[1:] != doc[:-1]) | (group[1:] != group[:-1]), [True]]))
-            hashes = np.empty(int((~known).sum()), _HASH)
-            hashes["first"], hashes["second"] = f[~known], s[~known]
-            n_known, n_open = np.cumsum(known)[last], np.cumsum(~known)[last]
-            columns = [pa.array(group[last]), pa.array(ids[doc[last]]), pa.array(contents[doc[last]]), _binary(at[known], n_known), _binary(at[~known], n_open), _binary(hashes, n_open)]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "id", "content", "known", "starts", "hashes"])
+                hashes = np.empty(len(at), _HASH)
+                hashes["first"], hashes["second"] = f[at], s[at]
+                found.append((hashes, np.full(len(at), n, np.int32), at.astype(np.int32)))
+            hashes, doc, at = map(np.concatenate, zip(*found))
+            # What starts earlier among these texts needs no comparison with others: it goes on without a hash.
+            known = starts_later(hashes["first"], hashes["second"], ids[doc], at)
+            group = (hashes["first"] % np.uint64(groups)).astype(np.int64)
+            rows = [(g, o, s, h) for g, o, s, h in _dealt(group[~known], doc[~known], ids, contents, at[~known], hashes[~known])]
+            rows += [(g, o, s, b"") for g, o, s in _dealt(group[known], doc[known], ids, contents, at[known])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["group", "owners", "starts", "hashes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        read = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-        counts = np.array([len(x.as_buffer()) // 4 for x in table.column("starts")], np.int64)
-        hashes, at, row = read("hashes", _HASH), read("starts", "<i4"), np.repeat(np.arange(len(counts)), counts)
-        later = starts_later(hashes["first"], hashes["second"], table.column("id").to_numpy()[row], at)
-        ends = np.cumsum(np.bincount(row[later], minlength=len(counts)))
-        own = _binary(at[later], ends).to_pylist()
-        both = [a + b for a, b in zip(own, table.column("known").to_pylist())]
-        out = pa.table({"id": table.column("id"), "content": table.column("content"), "starts": pa.array(both, pa.binary())})
-        return out.filter(pa.array([bool(x) for x in both], pa.bool_()))
-
-    candidates = docs.mapInArrow(find, "group int, id long, content long, known binary, starts binary, hashes binary")
-    return candidates.groupBy("group").applyInArrow(compare, "id long, content long, starts binary")
+        is_open = pa.compute.greater(pa.compute.binary_length(table.column("hashes")), 0)
+        out = []
+        for part, compared in ((table.filter(is_open), True), (table.filter(pa.compute.invert(is_open)), False)):
+            owners, at = _read(part.column("owners"), _OWNER), _read(part.column("starts"), "<i4")
+            doc = np.repeat(np.arange(len(owners)), owners["n"])
+            if compared:
+                hashes = _read(part.column("hashes"), _HASH)
+                later = starts_later(hashes["first"], hashes["second"], owners["id"][doc], at)
+                doc, at = doc[later], at[later]
+            to = (owners["id"] ^ owners["content"]).astype(np.uint64) * np.uint64(_BASE) >> np.uint64(20)
+            out += _dealt((to % np.uint64(groups)).astype(np.int64)[doc], doc, owners["id"], owners["content"], at)
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))], ["group", "owners", "starts"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        owners, at = _read(table.column("owners"), _OWNER), _read(table.column("starts"), "<i4")
+        order = np.lexsort((owners["content"], owners["id"]))
+        at = at[take_ranges((np.cumsum(owners["n"]) - owners["n"])[order], owners["n"][order])]
+        owners = owners[order]
+        first = np.flatnonzero((np.diff(owners["id"], prepend=owners["id"][:1] - 1) != 0) | (np.diff(owners["content"], prepend=0) != 0))
+        ends = np.append(np.add.reduceat(owners["n"], first, dtype=np.int64).cumsum(), 0)
+        starts = [at[a:b].tobytes() for a, b in zip(np.append(0, ends), ends[:-1])]
+        return pa.table({"id": owners["id"][first], "content": owners["content"][first], "starts": pa.array(starts, pa.binary())})
+
+    candidates = docs.mapInArrow(find, "group long, owners binary, starts binary, hashes binary")
+    later = candidates.groupBy("group").applyInArrow(compare, "group long, owners binary, starts binary")
+    return later.groupBy("group").applyInArrow(gather, "id long, content long, starts binary")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -252,7 +288,6 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     blocks = min(MOST_BLOCKS, size // (3 * BLOCK) + 1)  # two counters or more for each word of six bytes
     plain = rows.select("id", "content", "text")
     starts = repeated_starts(plain, repeat_sketch(plain, blocks, window), size // GROUP_BYTES + 1, window)
-    starts = starts.groupBy("id", "content").agg(F.collect_list("starts").alias("starts"))
     marked = rows.join(starts, ["id", "content"], "left").select("doc_id", "text", "starts")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +298,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
                 counts.append(len(words))
                 if own:
                     edge = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(np.frombuffer(b"".join(own), "<i4"))
+                    at = np.unique(np.frombuffer(own, "<i4"))
                     edge[at] += 1
                     edge[at + window] -= 1
                     words = [words[k] for k in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
