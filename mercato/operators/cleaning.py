@@ -121,15 +121,17 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
 
 
 def geolocation_centroids(geolocation: DataFrame) -> DataFrame:
-    """Mean latitude and longitude per non-null zip prefix, every row counted."""
+    """Mean latitude and longitude per non-null zip prefix, every row counted.
+
+    Coordinates are summed as decimals: a sum of doubles depends on the order
+    in which tasks finish, and reruns would differ in the last digits.
+    """
     prefix = "geolocation_zip_code_prefix"
+    mean = lambda c: F.avg(F.col(c).cast("decimal(28,14)")).cast("double").alias(c)
     return (
         geolocation.filter(F.col(prefix).isNotNull())
         .groupBy(prefix)
-        .agg(
-            F.avg("geolocation_lat").alias("geolocation_lat"),
-            F.avg("geolocation_lng").alias("geolocation_lng"),
-        )
+        .agg(mean("geolocation_lat"), mean("geolocation_lng"))
     )
 
 

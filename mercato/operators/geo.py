@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mercato.operators.cleaning import geolocation_centroids
 
 
-def _centroids(geolocation: DataFrame, prefix: str) -> DataFrame:
+def prefix_centroids(geolocation: DataFrame, prefix: str) -> DataFrame:
+    """The centroid of each zip prefix, named ``prefix``: lat and lng."""
     return geolocation_centroids(geolocation).select(
         F.col("geolocation_zip_code_prefix").alias(prefix),
         F.col("geolocation_lat").alias("lat"),
@@ -22,7 +23,7 @@ def attach_centroids(df: DataFrame, key: str, prefix: str, geolocation: DataFram
     Centroids are at most one row per prefix; adaptive execution broadcasts
     them when their measured size allows and shuffles otherwise.
     """
-    return df.select(key, prefix).join(_centroids(geolocation, prefix), prefix, "left").select(key, prefix, "lat", "lng")
+    return df.select(key, prefix).join(prefix_centroids(geolocation, prefix), prefix, "left").select(key, prefix, "lat", "lng")
 
 
 def customer_centroids(customers: DataFrame, geolocation: DataFrame) -> DataFrame:

@@ -440,8 +440,10 @@ def top_sellers(
     ).orderBy(F.col("revenue").desc(), "seller_id")
 
 
-def seller_delivery_review(orders: DataFrame, items: DataFrame, reviews: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Per seller: delivered orders with a known delay, late orders, late
+def seller_delivery_review(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, reviews: DataFrame, status: str = DELIVERED
+) -> DataFrame:
+    """Per known seller: delivered orders with a known delay, late orders, late
     share and the mean latest-review score over its distinct orders."""
     delay = floor_days(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
     base = delivered_items(orders, items, status).select("order_id", "seller_id", delay.alias("delay_days"))
@@ -455,7 +457,7 @@ def seller_delivery_review(orders: DataFrame, items: DataFrame, reviews: DataFra
         F.sum("review_score").alias("_score"),
         F.count("review_score").alias("_scored"),
     )
-    return per_seller.select(
+    return per_seller.join(sellers.select("seller_id"), "seller_id").select(
         "seller_id",
         "orders",
         "late_orders",
@@ -700,7 +702,7 @@ SELECT seller_id, CAST(COUNT(*) AS BIGINT) AS orders,
        CAST(COUNT(*) FILTER (WHERE delay_days >= 1) AS BIGINT) AS late_orders,
        {sql_half_up('COUNT(*) FILTER (WHERE delay_days >= 1) * 100', 'COUNT(*)', 1)} AS late_pct,
        {sql_half_up('SUM(review_score)', 'COUNT(review_score)', 2)} AS avg_review
-FROM pairs GROUP BY seller_id ORDER BY seller_id
+FROM pairs JOIN sellers USING (seller_id) GROUP BY seller_id ORDER BY seller_id
 """
 
 DELIVERY_TIME_BY_STATE_SQL = f"""

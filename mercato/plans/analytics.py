@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import geo, insights, metrics, reports, rfm
+from mercato.operators import geo, insights, metrics, reports, rfm, shipping
 from mercato.operators.facts import delivered_item_facts as _facts
 from mercato.schemas import RFM_SUMMARY_SCHEMA
 from mercato.session import job_dir
@@ -98,7 +98,7 @@ def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_delivery_review(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.seller_delivery_review(*_t(spark, folder, "shop_orders", "order_items", "reviews"))
+    return metrics.seller_delivery_review(*_t(spark, folder, "shop_orders", "order_items", "sellers", "reviews"))
 
 
 def monthly_seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,3 +249,7 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_word_scores(spark: SparkSession, folder: str) -> DataFrame:
     return insights.review_word_scores(*_t(spark, folder, "reviews"))
+
+
+def shipping_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return shipping.shipping_distance_profile(*_t(spark, folder, "shop_orders", "order_items", "customers", "sellers", "geolocation"))

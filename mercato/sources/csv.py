@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.concurrency import in_parallel
-from mercato.functions.timefn import parse_timestamp_text
+from mercato.functions.timefn import parse_timestamp_text, timestamp_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -42,14 +42,17 @@ WRITE_OPTIONS: dict[str, str] = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headered CSV dataset, replacing what ``path`` held."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a headered CSV dataset, replacing what ``path`` held.
+
+    Timestamps keep fractions of a second where they have any.
+    """
+    timed = {f.name: timestamp_text(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    df.withColumns(timed).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_csv_catalog(catalog: Mapping[str, DataFrame], root: str) -> dict[str, str]:

@@ -4,8 +4,8 @@ the same tables."""
 import pytest
 
 from mercato.operators import cleaning as c
-from mercato.operators import facts, geo, insights, metrics, quality, reports, rfm
-from mercato.plans import analytics, cleaning
+from mercato.operators import constraints, facts, geo, insights, metrics, quality, reports, rfm, shipping, star
+from mercato.plans import analytics, cleaning, models, warehouse
 from tests.conftest import data_dir, duckdb_over
 from tests.helpers import assert_same_rows
 
@@ -55,6 +55,10 @@ CASES = [
     (analytics.customer_centroids, geo.CUSTOMER_CENTROIDS_SQL),
     (analytics.seller_centroids, geo.SELLER_CENTROIDS_SQL),
     (analytics.delivered_item_facts_frame, facts.DELIVERED_ITEM_FACTS_SQL),
+    (analytics.shipping_distance_profile, shipping.SHIPPING_DISTANCE_PROFILE_SQL),
+    (models.delivery_estimate_ranges, shipping.DELIVERY_ESTIMATE_RANGES_SQL),
+    (warehouse.load_constraint_check, constraints.LOAD_CONSTRAINT_CHECK_SQL),
+    (warehouse.star_schema_build, star.ITEM_FACTS_SQL),
     (cleaning.delivery_durations, c.DELIVERY_DURATIONS_SQL),
     (cleaning.latest_review_per_order, c.LATEST_REVIEW_PER_ORDER_SQL),
     (cleaning.rename_product_columns, c.RENAME_PRODUCT_COLUMNS_SQL),
