@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,15 +86,15 @@ def late_delivery_risk(facts: DataFrame, outcomes: DataFrame, cutoff: str = CUTO
     if not 0 < (known["late"] or 0) < 1:
         return ready.where(new).select("order_id", F.lit(float(known["late"] or 0)).alias("late_risk"))
     fill = {c: F.coalesce(c, F.lit(float(known[c] or 0))) for c in FEATURES}
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
-    train = assembler.transform(learned.withColumns(fill)).select("raw", "late").persist()
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    train = assembler.transform(learned.withColumns(fill)).select("features", "late").persist()
     try:
-        scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(train)
-        model = LogisticRegression(labelCol="late", regParam=1e-3, maxIter=50, standardization=False).fit(scaler.transform(train))
+        model = LogisticRegression(labelCol="late", regParam=1e-3, maxIter=50).fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(scaler.transform(assembler.transform(ready.where(new).withColumns(fill))))
-    return scored.select("order_id", vector_to_array("probability")[1].alias("late_risk"))
+    # The model as one expression, which also runs in sessions that observe their writes.
+    score = sum((fill[c] * float(w) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return ready.where(new).select("order_id", (1 / (1 + F.exp(-score))).alias("late_risk"))
 
 
 def ranking_quality(risks: DataFrame, orders: DataFrame) -> float:
