@@ -78,11 +78,12 @@ def map_texts(
     ``added`` is the DDL of the new columns. ``factory`` runs once in each
     task and returns the function from a list of texts (UTF-8 bytes, empty
     for null) to the new columns' arrays. The text itself is dropped unless
-    ``keep_text``.
+    ``keep_text``. A column of ``df`` that has the name of a new one is
+    replaced by it.
     """
-    spark = df.sparkSession
-    kept = [f for f in df.schema.fields if keep_text or f.name != column]
     new = StructType.fromDDL(added).fields
+    df = df.drop(*({f.name for f in new} - {column}))
+    kept = [f for f in df.schema.fields if keep_text or f.name != column]
     names = [f.name for f in [*kept, *new]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +92,7 @@ def map_texts(
             for part in slices(batch, column):
                 texts = [t or b"" for t in part.column(column).cast(pa.large_binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *work(texts)], names)
+        pa.default_memory_pool().release_unused()  # a reused worker would keep it through later jobs
 
     return df.mapInArrow(run, StructType([*kept, *new]))
 

@@ -32,10 +32,13 @@ GROWTH = (1.0, 1.05, 1.25, 2.0, 5.0)
 FLATTENING = 0.7
 
 
-def parts_of(word: bytes) -> list[bytes]:
-    """The letter triples of a word with its ends marked."""
-    word = b" " + word + b" "
-    return [word[k : k + 3] for k in range(max(1, len(word) - 2))]
+def parts_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The letter triples of all words in order, their ends marked by a blank,
+    as numbers; and how many each word has."""
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
+    triples = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    return np.delete(triples, np.cumsum(counts + 1)[:-1] - 1), counts  # without those that reach into the next word
 
 
 class DomainModel:
@@ -48,14 +51,14 @@ class DomainModel:
     def __init__(self, texts: list[bytes], domains: list[str]) -> None:
         self.names = sorted(set(domains))
         y = np.array([self.names.index(d) for d in domains], np.int64)
-        counts: dict[bytes, np.ndarray] = {}
         test = np.arange(len(texts)) % 4 == 3
-        for text, k, left_out in zip(texts, y, test):
-            for part in [] if left_out else [p for w in words_of(text) for p in parts_of(w)]:
-                counts.setdefault(part, np.zeros(len(self.names)))[k] += 1
-        total = sum(counts.values(), np.zeros(len(self.names))) + 0.5 * (len(counts) + 1)
-        self.unseen = np.log(0.5 / total)
-        self.parts = {p: np.log((c + 0.5) / total) for p, c in counts.items()}
+        known = [(*np.unique(parts_of(words)[0], return_counts=True), k) for text, k, left_out in zip(texts, y, test) if not left_out and (words := words_of(text))]
+        triples, times = (np.concatenate([row[n] for row in known] or [np.zeros(0, np.int64)]) for n in (0, 1))
+        self.parts, at = np.unique(triples, return_inverse=True)
+        of = np.repeat(np.array([k for *_, k in known], np.int64), [len(p) for p, *_ in known])
+        counts = np.zeros((len(self.parts) + 1, len(self.names)))  # the last row is for unseen triples
+        np.add.at(counts, (at, of), times)
+        self.scores = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * len(counts)))
         self.prior = np.log((np.bincount(y[~test], minlength=len(self.names)) + 1) / max(1, (~test).sum()))
         self.heat = 1.0
         if test.any() and len(self.names) > 1:
@@ -64,8 +67,13 @@ class DomainModel:
             self.heat = min((2.0**k for k in range(12)), key=loss)
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
-        rows = [sum((self.parts.get(p, self.unseen) for p in parts_of(w)), np.zeros(len(self.names))) for w in words]
-        return np.array(rows).reshape(-1, len(self.names))
+        """For each word the summed scores of its triples, by domain."""
+        if not words:
+            return np.zeros((0, len(self.names)))
+        triples, counts = parts_of(words)
+        at = np.searchsorted(self.parts, triples)
+        seen = np.append(self.parts, -1)[at] == triples
+        return np.add.reduceat(self.scores[np.where(seen, at, len(self.parts))], np.cumsum(counts) - counts)
 
     def posterior(self, scores: np.ndarray, heat: float | None = None) -> np.ndarray:
         z = self.prior + scores / (heat or self.heat)

@@ -148,25 +148,31 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (a, b): id, group (its smallest id).
 
-    Every id moves to its smallest neighbour and the links are contracted,
-    until none is left.
+    In each round every id moves to the one that comes first among itself and its
+    neighbours, in an order drawn anew, and the links are contracted. About half
+    of a chain's ids are left after each round, whatever their order in it.
     """
-    moves = []
+    moves: list[DataFrame] = []
     links = stage(links.select("a", "b").where("a != b").distinct(), "links")
     while not links.isEmpty():
+        drawn = lambda c: F.struct(F.xxhash64(c, F.lit(len(moves))).alias("draw"), F.col(c).alias("to"))
         both = links.union(links.select("b", "a"))
-        move = stage(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("to")), "moves")
+        first = F.least(F.min(drawn("b")), F.first(drawn("a")))
+        move = stage(both.groupBy(F.col("a").alias("id")).agg(first.alias("first")).select("id", "first.to"), "moves")
         moves.append(move)
         to = lambda c: move.select(F.col("id").alias(c), F.col("to").alias(f"new_{c}"))
         moved = links.join(to("a"), "a").join(to("b"), "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         links = stage(moved.where("a != b").distinct(), "links")
     if not moves:
         return links.select(F.col("a").alias("id"), F.col("b").alias("group"))
-    out = moves[0].withColumnRenamed("to", "group")
-    for move in moves[1:]:
-        nearer = move.select(F.col("id").alias("group"), "to")
-        out = out.join(nearer, "group", "left").select("id", F.coalesce("to", "group").alias("group"))
-    return out
+    # From the last and smallest round back to the first.
+    ends = moves.pop()
+    while moves:
+        further = ends.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        ends = moves.pop().join(further, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
+    ends = stage(ends, "components")
+    smallest = ends.groupBy("to").agg(F.min("id").alias("group"))
+    return ends.join(smallest, "to").select("id", "group")
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:

@@ -13,6 +13,7 @@ ascending order.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -24,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import KNOWN_WORDS, Ids, map_texts, slices, stage, take_ranges
+from mercato.llm.common import Ids, map_texts, slices, stage, take_ranges
 from mercato.session import shared_dir
 
 MAX_BITS = 16
 BLOCK = 512
 
+# Pieces of text that an encoder keeps before it starts anew.
+KNOWN_PIECES = 400_000
+
 # Letters that are normalised one by one, then marks that always end a word.
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß"
 _WORD_AND_MARKS = re.compile(rf"([{_LETTERS}]+)([.,;:!?%$&#*]*)")
@@ -52,41 +56,47 @@ class PieceEncoder:
         self.as_seen_by_model = str.maketrans({c: split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in _LETTERS})
         self.forget()
 
-    def forget(self) -> None:
-        self.pieces, self.words = Ids(), {}
-        self.flat, self.starts, self.lengths = array("I"), array("q"), array("q")
+    @classmethod
+    @functools.cache
+    def shared(cls, tokenizer_file: str) -> PieceEncoder:
+        """The encoder that all tasks of a worker process use, one after the
+        other: what one has learned, the next ones know."""
+        return cls(tokenizer_file)
 
-    def word(self, word: str) -> bytes:
-        """The ids of a run of plain letters, packed."""
-        key = word.translate(self.as_seen_by_model)
-        ids = self.words.get(key)
-        if ids is None:
-            ids = self.words[key] = array("I", [t.id for t in self.tokenizer.model.tokenize(key)]).tobytes()
-        return ids
+    def forget(self) -> None:
+        self.pieces, self.rest = Ids(), {}
+        self.flat, self.starts, self.lengths = array("I"), array("q", [0]), array("q")
 
-    def other(self, text: str) -> bytes:
-        ids = self.words.get(text)
+    def other(self, text: str) -> array:
+        """The ids of anything but a plain word. Marks are kept, as many words
+        have them."""
+        ids = self.rest.get(text)
         if ids is None:
-            ids = self.words[text] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+            if len(text) <= 4:
+                self.rest[text] = ids
         return ids
 
     def learn(self) -> None:
         """Encode the pieces seen for the first time."""
         new, self.pieces.new = self.pieces.new, []
+        flat, tokenize, seen, plain = self.flat, self.tokenizer.model.tokenize, self.as_seen_by_model, _WORD_AND_MARKS.fullmatch
+        ends = []
         for piece in new:
-            start = len(self.flat)
-            if m := _WORD_AND_MARKS.fullmatch(piece):
-                self.flat.frombytes(self.word(m[1]))
-                piece = m[2]
+            if m := plain(piece):
+                word, piece = m.groups()
+                flat.extend([t.id for t in tokenize(word.translate(seen))])
             if piece:
-                self.flat.frombytes(self.other(piece))
-            self.starts.append(start)
-            self.lengths.append(len(self.flat) - start)
+                flat.extend(self.other(piece))
+            ends.append(len(flat))
+        if new:
+            self.lengths.extend(np.diff(ends, prepend=self.starts[-1]).tolist())
+            self.starts.extend(ends)  # each piece starts where the one before it ends
 
     def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pieces in order, and where each text's pieces
         start, with the end of the last."""
-        if len(self.pieces) > KNOWN_WORDS:
+        if len(self.pieces) > KNOWN_PIECES:
             self.forget()
         words: list[str] = []
         counts = []
@@ -112,7 +122,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFram
     integers, ``end_id`` last. A null text counts as empty."""
 
     def factory():
-        encode = PieceEncoder(tokenizer_file)
+        encode = PieceEncoder.shared(tokenizer_file)
 
         def work(texts: list[bytes]) -> list[pa.Array]:
             ids, counts = encode(texts)

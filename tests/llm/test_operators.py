@@ -206,7 +206,7 @@ def test_rates_meet_the_target_shares_of_tokens(spark):
     from tokenizers import Tokenizer
 
     rows = [(n, invented(n, 80, "abcde" if n % 5 else "vwxyz"), "ab" if n % 5 else "vw", "extra") for n in range(400)]
-    docs = spark.createDataFrame([*rows, (1000, None, None, None)], "doc_id long, text string, lang string, rate string").drop("rate")
+    docs = spark.createDataFrame([*rows, (1000, None, None, None)], "doc_id long, text string, lang string, n_tokens string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     mixed = mixing.mix(docs, docs.select("doc_id"), file, shares={"ab": 0.5, "vw": 0.5}).toPandas()
     encode = Tokenizer.from_file(file).encode
