@@ -13,7 +13,6 @@ ascending order.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -32,7 +31,7 @@ MAX_BITS = 16
 BLOCK = 512
 
 # Pieces of text that an encoder keeps before it starts anew.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 
 # Letters that are normalised one by one, then marks that always end a word.
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß"
@@ -56,13 +55,6 @@ class PieceEncoder:
         self.as_seen_by_model = str.maketrans({c: split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in _LETTERS})
         self.forget()
 
-    @classmethod
-    @functools.cache
-    def shared(cls, tokenizer_file: str) -> PieceEncoder:
-        """The encoder that all tasks of a worker process use, one after the
-        other: what one has learned, the next ones know."""
-        return cls(tokenizer_file)
-
     def forget(self) -> None:
         self.pieces, self.rest = Ids(), {}
         self.flat, self.starts, self.lengths = array("I"), array("q", [0]), array("q")
@@ -122,7 +114,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFram
     integers, ``end_id`` last. A null text counts as empty."""
 
     def factory():
-        encode = PieceEncoder.shared(tokenizer_file)
+        encode = PieceEncoder(tokenizer_file)
 
         def work(texts: list[bytes]) -> list[pa.Array]:
             ids, counts = encode(texts)
