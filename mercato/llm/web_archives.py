@@ -141,13 +141,13 @@ def write_warc(records: DataFrame, path: str, smallest: int = 0) -> None:
 
     Among records with equal payloads of at least ``smallest`` bytes, the one
     with the smallest key keeps the payload. Records with a null key all keep
-    theirs. Records that share one key are taken as one for this choice.
+    theirs, and so do records that share a key where their payloads differ.
     """
     size = F.octet_length("payload")
     brief = stage(records.select("key", "payload_digest", size.alias("size")), "payload-digests")
     large = brief.where(F.col("key").isNotNull() & (F.col("size") >= smallest))
     firsts = stage(large.groupBy("payload_digest").agg(F.min("key").alias("refers_to")), "first-payloads")
-    again = large.join(firsts, "payload_digest").where("key != refers_to").select("key", "refers_to").dropDuplicates(["key"])
+    again = large.join(firsts, "payload_digest").where("key != refers_to").select("key", "payload_digest", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +156,7 @@ def write_warc(records: DataFrame, path: str, smallest: int = 0) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([_record(r) for r in rows], pa.binary())], ["value"])
 
     mean = brief.agg(F.avg("size")).first()[0] or 0
-    texts = records.join(again, "key", "left").mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+    texts = records.join(again, ["key", "payload_digest"], "left").mapInArrow(run, "value binary").select(F.col("value").cast("string"))
     writer = texts.write.mode("overwrite").option("lineSep", "\r\n\r\n").option("compression", "gzip")
     writer.option("maxRecordsPerFile", int(ARCHIVE_BYTES // (mean + 1000)) + 1).text(path)
 

@@ -305,6 +305,21 @@ def test_arc_fields_follow_the_version(spark, tmp_path):
     assert got[9].record_type == "resource" and got[3].captured == "2001-02-03T04:05:06Z"
 
 
+def test_records_that_share_a_key_keep_their_own_payloads(spark, tmp_path):
+    made = [("a", b"first"), ("b", b"other"), ("c", b"first")]
+    (tmp_path / "arc").mkdir()
+    lines = [b"http://%s.example/ 192.0.2.1 20010203040506 text/plain %d\n%s\n" % (n.encode(), len(p), p) for n, p in made]
+    version = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    head = b"filedesc://made.arc 0.0.0.0 20010203040506 text/plain %d\n%s\n" % (len(version), version)
+    (tmp_path / "arc" / "made.arc").write_bytes(head + b"".join(lines))
+    records = web_archives.read_arc(spark, str(tmp_path / "arc"))
+    key = F.when(F.col("url").contains("c.example"), 3).otherwise(5).cast("long")
+    web_archives.write_warc(records.withColumn("key", key), str(tmp_path / "warc"))
+    got = {(r.key, r.url[7]): (r.record_type, r.payload, r.refers_to) for r in web_archives.read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert got[3, "c"][1:] == (b"first", None) and got[5, "b"][1:] == (b"other", None)
+    assert got[5, "a"] == ("revisit", None, 3)
+
+
 def test_a_cut_arc_record_is_an_error():
     with pytest.raises(ValueError, match="not an ARC record"):
         list(web_archives.arc_records(b"http://a 0.0.0.0 20010101000000 text/html 50\nshort"))
