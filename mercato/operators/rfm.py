@@ -82,7 +82,7 @@ def exact_cut_points(
     df: DataFrame,
     columns: str | Sequence[str],
     bins: int = BINS,
-    buckets: int = 200,
+    widths: Sequence[float] = (0.001, 0.01, 0.1),
     value_type: str | None = None,
 ) -> DataFrame:
     """One row, one column ``cuts``: a struct with, per input column, the
@@ -90,60 +90,45 @@ def exact_cut_points(
     notes). Nulls are ignored. Several columns are ranked in one pass; give
     them a common ``value_type`` that holds each exactly.
 
-    Distinct (column, value) pairs are counted, and every value is assigned to
-    one of about ``buckets`` ranges by fixed bounds, so how Spark partitions
-    the rows never matters. A window over the range totals, one row per range,
-    gives each range's rank offset and each column's count. Only ranges that
-    hold a target rank are then ranked, each in its own task. The bounds are
-    approximate percentiles, which balances the ranges; the cuts are exact.
+    A first pass counts the values and takes approximate percentiles at
+    ``widths`` around each cut; the closest two that surely enclose it bracket
+    it, or none do in a small table. A second pass counts exactly:
+    value by value inside the brackets, in one sum for each stretch between
+    them. So only a small part of the values is ever ranked, and the cuts do
+    not depend on how Spark partitions the rows.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
-    cast = (lambda c: F.col(c).cast(value_type)) if value_type else F.col
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_m"), cast(c).alias("_v")) for i, c in enumerate(cols)])).alias("_s")
-    ).select("_s._m", "_s._v")
-    counts = stacked.filter(F.col("_v").isNotNull()).groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # The bounds are fetched first: at most ``buckets`` values for each column.
-    shares = [j / buckets for j in range(1, buckets)] or [0.5]
-    found = counts.groupBy("_m").agg(F.percentile_approx("_v", shares).alias("_bounds")).collect()
-    kind = counts.schema["_v"].dataType
-    place = F.lit(0)
-    for row in found:
-        bounds = F.array(*[F.lit(v).cast(kind) for v in sorted(set(row["_bounds"]))])
-        below = F.size(F.filter(bounds, lambda v: v < F.col("_v")))
-        place = F.when(F.col("_m") == row["_m"], below).otherwise(place)
-    bucketed = counts.withColumn("_b", place)
-    totals = bucketed.groupBy("_m", "_b").agg(F.sum("_c").alias("_t"))
-    in_order = Window.partitionBy("_m").orderBy("_b")
-    offsets = totals.select(
-        "_m",
-        "_b",
-        "_t",
-        F.coalesce(F.sum("_t").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy("_m")).alias("_n"),
-    )
-    ks = [F.floor((F.col("_n") - 1) * j / bins) + 1 for j in range(1, bins)]
-    with_targets = offsets.select("_m", "_b", "_t", "_off", *[k.alias(f"_k{j}") for j, k in enumerate(ks, start=1)])
-    ks = [F.col(f"_k{j}") for j in range(1, bins)]
-    holds = reduce(lambda a, b: a | b, [(F.col("_off") < k) & (k <= F.col("_off") + F.col("_t")) for k in ks])
-    hit = with_targets.filter(holds).drop("_t")
-    # At most bins - 1 buckets per column hold a target rank: a tiny side.
-    inside = bucketed.join(F.broadcast(hit), ["_m", "_b"])
-    below_in_bucket = F.sum("_c").over(
-        Window.partitionBy("_m", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = inside.withColumn("_below", F.col("_off") + F.coalesce(below_in_bucket, F.lit(0)))
-    picks = [
-        F.max(
-            F.when(
-                (F.col("_m") == i) & (F.col("_below") < k) & (k <= F.col("_below") + F.col("_c")), F.col("_v")
-            )
-        ).alias(f"_cut_{i}_{j}")
-        for i in range(len(cols))
-        for j, k in enumerate(ks, start=1)
-    ]
-    per_column = [F.array(*[F.col(f"_cut_{i}_{j}") for j in range(1, bins)]).alias(c) for i, c in enumerate(cols)]
-    return ranked.agg(*picks).select(F.struct(*per_column).alias("cuts"))
+    values = [F.col(c).cast(value_type) if value_type else F.col(c) for c in cols]
+    shares = sorted({min(max(j / bins + side, 0.0), 1.0) for j in range(1, bins) for w in widths for side in (-w, w)})
+    found = df.agg(*[x for v in values for x in (F.count(v), F.percentile_approx(v, shares))]).first()
+    ranks, placed = [], []
+    for i, v in enumerate(values):
+        n, near = found[2 * i], list(zip(shares, found[2 * i + 1] or []))
+        ranks.append([(n - 1) * j // bins + 1 for j in range(1, bins)])
+        kind = df.select(v).schema[0].dataType
+        brackets = []
+        for rank in ranks[-1] if n else []:
+            room = 2 + n / 2000  # ranks; the percentiles are at most n / 10000 off
+            low = max((x for p, x in near if p * n <= rank - room), default=None)
+            high = min((x for p, x in near if p * n >= rank + room), default=None)
+            brackets.append((low, high))
+        bounds = sorted({x for pair in brackets for x in pair if x is not None})
+        # A value's place: twice the number of bounds below it, plus one if it equals the next.
+        place = reduce(lambda a, b: a + b, [(v > F.lit(x).cast(kind)).cast("int") + (v >= F.lit(x).cast(kind)).cast("int") for x in bounds], F.lit(0))
+        inside = [(F.lit(True) if low is None else v >= F.lit(low).cast(kind)) & (F.lit(True) if high is None else v <= F.lit(high).cast(kind)) for low, high in brackets]
+        single = F.when(reduce(lambda a, b: a | b, inside, F.lit(False)), v)
+        placed.append(F.when(v.isNotNull(), F.struct(F.lit(i).alias("_m"), place.alias("_b"), single.alias("_v"))))
+    counts = df.select(F.explode(F.array(*placed)).alias("_s")).where("_s IS NOT NULL").groupBy("_s._m", "_s._b", "_s._v").agg(F.count(F.lit(1)).alias("_c"))
+    # A few rows for each column: how many values lie before each place.
+    before = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("_m", "_b").agg(F.sum("_c").alias("_t")).select("_m", "_b", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    up_to = Window.partitionBy("_m", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.where("_v IS NOT NULL").join(F.broadcast(offsets), ["_m", "_b"]).withColumn("_upto", F.col("_off") + F.sum("_c").over(up_to))
+
+    def cut(i: int, rank: int) -> Column:
+        return F.max(F.when((F.col("_m") == i) & (F.col("_upto") - F.col("_c") < rank) & (F.col("_upto") >= rank), F.col("_v")))
+
+    return ranked.agg(F.struct(*[F.array(*[cut(i, r) for r in own]).alias(c) for i, (c, own) in enumerate(zip(cols, ranks))]).alias("cuts"))
 
 
 def bin_by_cuts(value: Column, cuts: Column, bins: int = BINS) -> Column:

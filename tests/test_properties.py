@@ -25,7 +25,7 @@ def brute_bins(values):
 @given(st.lists(st.integers(min_value=-5, max_value=40), min_size=1, max_size=60))
 def test_exact_bins_match_rank_formula(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v long")
-    cuts = rfm.exact_cut_points(df, "v", buckets=3).scalar()["v"]
+    cuts = rfm.exact_cut_points(df, "v", widths=(0.1,)).scalar()["v"]
     got = [r.b for r in df.select("i", rfm.bin_by_cuts(F.col("v"), cuts).alias("b")).orderBy("i").collect()]
     assert got == brute_bins(values)
 
