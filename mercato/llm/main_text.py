@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -27,16 +28,30 @@ from mercato.llm.common import map_texts
 # Pages that the labeller is fitted on.
 TRAIN_PAGES = 300
 
+# Blocks of a page that one fitting step reads: a stretch at a random place of
+# longer pages. All blocks are read when pages are labelled.
+FIT_BLOCKS = 80
+
 # Sizes of the inputs (hashed path and word parts) and of the network's state.
 PATH_SLOTS, WORD_SLOTS, SIZES, STATE = 96, 16, 4, 16
 
 # Elements whose text is never shown as text.
-_HIDDEN = "script|style|noscript|template|textarea|select|svg|title|iframe|object"
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"  # a drawing that ends at its own tag
-    rf"|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
-    re.S | re.I,
-)
+_HIDDEN = "script|style|noscript|template|textarea|select|title|iframe|object"
+
+
+def _markup(attributes: str) -> re.Pattern:
+    """Comments, hidden elements, tags, other markup, and a last tag without end."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+        rf"|<(/?)([a-z][a-z0-9:-]*+)({attributes})>|<[/!?a-z][^>]*>|(<[/!?a-z][^>]*\Z)",
+        re.S | re.I,
+    )
+
+
+_MARKUP = _markup(r"""(?:[^>"']|"[^"]*"|'[^']*')*+""")
+_MARKUP_UNQUOTED = _markup("[^>]*+")
+_BROKEN_TAG = re.compile("</?[a-z]", re.I)
+_SVG_END = re.compile(r"</svg\s*>|\Z", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that don't end the block they stand in.
@@ -48,6 +63,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that end an open one of the same name.
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
+# Names that a tag path holds at most, the nearest ones.
+PATH_NAMES = 200
+
 Block = tuple[tuple[str, ...], str, int]  # path, text, characters inside links
 
 
@@ -55,12 +73,15 @@ def blocks_of(page: str) -> list[Block]:
     """The leaf blocks of a page that hold any text, in page order.
 
     Character references are decoded, and white space within a block becomes
-    one blank.
+    one blank. Once the quotes of a tag run on to the end of the page, later
+    tags end at their first ``>``, so broken pages are also read in one pass.
     """
     out: list[Block] = []
     open_tags: list[str] = []
     paths: list[tuple[str, ...]] = [()]
+    opened: Counter[str] = Counter()
     text, linked, in_link, path, at = [], 0, False, (), 0
+    markup = _MARKUP
 
     def close() -> None:
         nonlocal text, linked
@@ -77,11 +98,22 @@ def blocks_of(page: str) -> list[Block]:
             text.append(piece)
             linked += len(piece) if in_link else 0
 
-    for m in _MARKUP.finditer(page):
-        add(page[at : m.start()])
+    def leave() -> str:
+        paths.pop()
+        opened[open_tags[-1]] -= 1
+        return open_tags.pop()
+
+    while m := markup.search(page, at):
+        add(page[at : m.start()] + (m[5] or ""))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
+            if not m[1] and _BROKEN_TAG.match(page, m.start()):
+                markup = _MARKUP_UNQUOTED
+            continue
+        if name == "svg":
+            if not m[2] and not m[4].endswith("/"):
+                at = _SVG_END.search(page, at).end()
             continue
         if name in _INLINE:
             if name == "br":
@@ -91,16 +123,15 @@ def blocks_of(page: str) -> list[Block]:
             continue
         close()
         if m[2]:
-            if name in open_tags:
-                keep = len(open_tags) - 1 - open_tags[::-1].index(name)
-                del open_tags[keep:], paths[keep + 1 :]
+            while opened[name] and leave() != name:
+                pass
         elif name not in _VOID and not m[4].endswith("/"):
             if name in _ENDS_ITSELF and open_tags and open_tags[-1] == name:
-                open_tags.pop()
-                paths.pop()
+                leave()
             marks = [w for n in _NAMES.findall(m[4]) for w in re.split(r"[\s_-]+", "".join(n).lower()) if w]
             open_tags.append(name)
-            paths.append((*paths[-1], name, *("." + w for w in marks)))
+            opened[name] += 1
+            paths.append((*paths[-1], name, *("." + w for w in marks))[-PATH_NAMES:])
     add(page[at:])
     close()
     return out
@@ -211,11 +242,12 @@ class BlockLabeller:
 
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 500, batch: int = 32) -> None:
         """Adam steps on the log loss of random pages."""
-        rng = np.random.default_rng(1)
+        rng, places = np.random.default_rng(1), np.random.default_rng(2)
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights()]
         for step in range(1, steps + 1):
             chosen = rng.choice(len(pages), min(batch, len(pages)), replace=False)
-            xs, ys = [pages[n][:80] for n in chosen], [labels[n][:80] for n in chosen]
+            starts = [int(places.integers(max(1, len(pages[n]) - FIT_BLOCKS + 1))) for n in chosen]
+            xs, ys = ([rows[n][at : at + FIT_BLOCKS] for n, at in zip(chosen, starts)] for rows in (pages, labels))
             front, back = self._laid_out(xs)
             kept_ahead, kept_behind = [], []
             ahead, behind = self.ahead.run(front, kept_ahead), self.behind.run(back, kept_behind)
