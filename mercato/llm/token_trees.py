@@ -4,7 +4,8 @@ A text is cut into leaves where a word begins after a single blank: no token
 spans such a place, so leaves can be encoded one by one. Their token counts
 are the leaves of a tree of sums. An edit re-encodes the leaves that it
 touches, with enough of their neighbours to keep the cuts safe, and updates
-the sums above them.
+the sums above them. Where the touched text has grown or shrunk, it is cut
+anew, so an edit never encodes much more than it changes.
 """
 
 from __future__ import annotations
@@ -39,18 +40,13 @@ def token_counter(ranks_file: str) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(encoding.encode_ordinary(t)) for t in texts]
 
 
-def cut(text: str, leaves: int | None = None) -> list[str]:
-    """The leaves of a text; with ``leaves`` exactly that many, the last ones
-    empty or the last one longer."""
+def cut(text: str) -> list[str]:
+    """The leaves of a text; an empty text is one leaf."""
     out, at = [], 0
-    while leaves is None or len(out) < leaves - 1:
-        m = _CUT.search(text, at + LEAF_CHARS)
-        if not m:
-            break
+    while m := _CUT.search(text, at + LEAF_CHARS):
         out.append(text[at : m.start()])
         at = m.start()
-    out.append(text[at:])
-    return out + [""] * ((leaves or 0) - len(out))
+    return [*out, text[at:]]
 
 
 class TokenTree:
@@ -61,12 +57,13 @@ class TokenTree:
         self.chars, self.sums = chars, sums
 
     @classmethod
-    def of(cls, chars: list[int], tokens: list[int]) -> TokenTree:
+    def of(cls, chars: list[int] | np.ndarray, tokens: list[int] | np.ndarray) -> TokenTree:
         width = 1 << (len(chars) - 1).bit_length()
         sums = np.zeros(2 * width, np.int64)
         sums[width : width + len(tokens)] = tokens
-        for n in range(width - 1, 0, -1):
-            sums[n] = sums[2 * n] + sums[2 * n + 1]
+        while width > 1:
+            sums[width // 2 : width] = sums[width : 2 * width].reshape(-1, 2).sum(1)
+            width //= 2
         return cls(np.array(chars, np.int64), sums)
 
     @classmethod
@@ -93,16 +90,22 @@ class TokenTree:
         b = min(int(np.searchsorted(ends, end + 1, "right")), last_leaf)
         low, high = int(ends[a] - self.chars[a]), int(ends[b])
         region = text[low:start] + new + text[end:high]
-        leaves = cut(region, b - a + 1)
-        width = len(self.sums) // 2
-        self.chars[a : b + 1] = [len(x) for x in leaves]
-        self.sums[width + a : width + b + 1] = count(leaves)
+        text = text[:start] + new + text[end:]
+        leaves = cut(region)
+        chars, tokens, width = [len(x) for x in leaves], count(leaves), len(self.sums) // 2
+        if len(leaves) != b - a + 1:  # the leaves after these move, but keep their counts
+            old = self.sums[width : width + len(self.chars)]
+            grown = TokenTree.of(np.concatenate([self.chars[:a], chars, self.chars[b + 1 :]]), np.concatenate([old[:a], tokens, old[b + 1 :]]))
+            self.chars, self.sums = grown.chars, grown.sums
+            return text, len(region)
+        self.chars[a : b + 1] = chars
+        self.sums[width + a : width + b + 1] = tokens
         low_node, high_node = (width + a) // 2, (width + b) // 2
         while low_node:
             for n in range(low_node, high_node + 1):
                 self.sums[n] = self.sums[2 * n] + self.sums[2 * n + 1]
             low_node, high_node = low_node // 2, high_node // 2
-        return text[:start] + new + text[end:], len(region)
+        return text, len(region)
 
 
 def with_token_trees(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -128,9 +131,10 @@ def apply_edits(docs: DataFrame, ranks_file: str) -> DataFrame:
     ``docs`` has text, token_tree, n_tokens and ``edits``: an array of
     (start, end, new) in characters, applied one after the other; null means
     none. Text, tree and count are replaced; ``encoded_chars`` says how much
-    text had to be encoded again.
+    text had to be encoded again, and replaces a column of that name. A null
+    text without edits stays null; with edits it counts as empty.
     """
-    rest = [f for f in docs.schema.fields if f.name not in ("text", "token_tree", "n_tokens", "edits")]
+    rest = [f for f in docs.schema.fields if f.name not in ("text", "token_tree", "n_tokens", "edits", "encoded_chars")]
 
     def run(batches):
         count = token_counter(ranks_file)

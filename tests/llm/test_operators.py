@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -352,6 +353,16 @@ def test_text_after_closed_drawings_and_custom_elements_is_kept():
     assert [t for _, t, _ in main_text.blocks_of(page)] == ["abc", "d", "e", "f"]
 
 
+@pytest.mark.parametrize("piece", ["<svg ", "<a ", '<p ">" ', "<div>x", "</p", "<aaaa", "<!-", "<p '"])
+def test_broken_pages_are_read_in_one_pass(piece):
+    """A megabyte of markup that never ends, made up for the test. Reading it
+    anew from every tag would take hours."""
+    page = "<p>first</p>" + piece * (1_000_000 // len(piece)) + "</div>" * 50_000
+    start = time.process_time()
+    assert main_text.blocks_of(page)[0][1] == "first"
+    assert time.process_time() - start < 20
+
+
 # ---- token counts
 
 def test_counts_after_random_edits_equal_full_counts():
@@ -365,3 +376,30 @@ def test_counts_after_random_edits_equal_full_counts():
         tree = token_trees.TokenTree.load(tree.dump())
         text, encoded = tree.edit(text, start, end, new, count)
         assert tree.total == count([text])[0] and tree.chars.sum() == len(text)
+
+
+def test_appends_to_a_short_text_encode_a_bounded_stretch():
+    count = token_trees.token_counter(token_trees.default_ranks())
+    text, tree = "short", token_trees.TokenTree.of([5], count(["short"]))
+    for n in range(2000):
+        text, encoded = tree.edit(text, len(text), len(text), f" and{n % 7} some more words", count)
+        assert encoded < 3 * token_trees.LEAF_CHARS
+    assert tree.total == count([text])[0] and len(tree.chars) > 100
+    text, _ = tree.edit(text, 10, len(text) - 10, "", count)
+    assert tree.total == count([text])[0] and len(tree.chars) == 1
+
+
+def test_edited_tables_keep_rows_and_columns(spark, docs):
+    """Null and empty texts, repeated rows, null edits, and extra columns with the names of new ones."""
+    count = token_trees.token_counter(token_trees.default_ranks())
+    named = docs.select("doc_id", "text", "lang", F.lit("old").alias("n_tokens"), F.lit("old").alias("encoded_chars"))
+    trees = token_trees.with_token_trees(named, token_trees.default_ranks())
+    edits = F.array(F.struct(F.lit(2).alias("start"), F.lit(9).alias("end"), F.lit(" new words ").alias("new")))
+    edited = token_trees.apply_edits(trees.withColumn("edits", F.when(F.col("doc_id") % 2 == 0, edits)), token_trees.default_ranks())
+    key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
+    expected = [(d, t if d is None or d % 2 else (t or "")[:2] + " new words " + (t or "")[9:]) for d, t in docs.select("doc_id", "text").collect()]
+    got = sorted(edited.select("doc_id", "text", "n_tokens", "encoded_chars").collect(), key=key)
+    assert [(r.doc_id, r.text) for r in got] == sorted(expected, key=key)
+    assert [r.n_tokens for r in got] == count([r.text or "" for r in got])
+    assert all((r.encoded_chars == 0) == (r.doc_id is None or r.doc_id % 2 == 1) for r in got if r.text)
+    assert token_trees.apply_edits(trees.limit(0).withColumn("edits", edits), token_trees.default_ranks()).count() == 0
