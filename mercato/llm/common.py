@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -66,6 +69,15 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
             yield batch.slice(a, b - a)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system at the end of a task; a reused worker
+    would keep it through later jobs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):  # not in every C library
+        trim(0)
+
+
 def map_texts(
     df: DataFrame,
     column: str,
@@ -92,7 +104,8 @@ def map_texts(
             for part in slices(batch, column):
                 texts = [t or b"" for t in part.column(column).cast(pa.large_binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *work(texts)], names)
-        pa.default_memory_pool().release_unused()  # a reused worker would keep it through later jobs
+        del work
+        give_back_memory()
 
     return df.mapInArrow(run, StructType([*kept, *new]))
 
