@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.concurrency import in_parallel
 from mercato.functions.timefn import month_key
-from mercato.operators import cleaning, constraints, rfm, star, winback
+from mercato.operators import cleaning, constraints, handover, rfm, star, winback
 from mercato.operators.constraints import RULES
 from mercato.plans.runs import chart_datasets, export_clean_catalog, load_and_verify, read_clean_export, segment_and_store
 from mercato.schemas import CLEAN_TABLES, RAW_SCHEMAS
@@ -154,3 +154,13 @@ def winback_list(spark: SparkSession, folder: str, root: str | None = None) -> D
     segments = segment_and_store(t, f"{root}/rfm")
     found = winback.winback_list(segments, *(t[n] for n in ("shop_orders", "order_items", "customers", "products", "category_translation", "reviews")))
     return rfm.materialize(found, f"{root}/winback_list")
+
+
+def late_order_causes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the cause of every late order, and how many late orders each cause
+    has (``late_orders_per_cause``), replacing earlier ones."""
+    root = root or job_dir(spark, "late_order_causes", folder)
+    t = read_tables(spark, folder, ("shop_orders", "order_items"))
+    causes = rfm.materialize(handover.late_order_causes(t["shop_orders"], t["order_items"]), f"{root}/late_order_causes")
+    rfm.materialize(handover.late_orders_per_cause(causes), f"{root}/late_orders_per_cause")
+    return causes

@@ -4,7 +4,7 @@ the same tables."""
 import pytest
 
 from mercato.operators import cleaning as c
-from mercato.operators import constraints, facts, geo, insights, metrics, quality, reports, rfm, shipping, star, winback
+from mercato.operators import constraints, facts, geo, handover, insights, metrics, quality, reports, rfm, shipping, star, winback
 from mercato.plans import analytics, cleaning, models, warehouse
 from tests.conftest import data_dir, duckdb_over
 from tests.helpers import assert_same_rows
@@ -59,6 +59,7 @@ CASES = [
     (models.delivery_estimate_ranges, shipping.DELIVERY_ESTIMATE_RANGES_SQL),
     (warehouse.load_constraint_check, constraints.LOAD_CONSTRAINT_CHECK_SQL),
     (warehouse.winback_list, winback.WINBACK_LIST_SQL),
+    (warehouse.late_order_causes, handover.LATE_ORDER_CAUSES_SQL),
     (warehouse.star_schema_build, star.ITEM_FACTS_SQL),
     (cleaning.delivery_durations, c.DELIVERY_DURATIONS_SQL),
     (cleaning.latest_review_per_order, c.LATEST_REVIEW_PER_ORDER_SQL),

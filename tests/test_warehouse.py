@@ -4,7 +4,7 @@ files, on small tables built by hand."""
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators import quality
+from mercato.operators import handover, quality
 from mercato.operators.cleaning import clean_catalog
 from mercato.plans import analytics, warehouse
 from mercato.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -123,3 +123,16 @@ def test_csv_keeps_fractions_of_seconds(spark, tmp_path):
     orders = make(spark, "shop_orders", [order("a", purchase="2017-01-01 01:01:01.25"), order("b", purchase="2017-01-01 01:01:01.000001"), order("c")])
     write_csv(orders, str(tmp_path / "orders"))
     assert quality.same_rows(read_csv_table(spark, str(tmp_path / "orders"), RAW_SCHEMAS["shop_orders"]), orders).first().equal
+
+
+def test_late_orders_are_laid_to_seller_or_transport(spark):
+    """Each order is 30 hours late; items are to be handed over by 2017-01-11 00:00."""
+    carrier = {"o1": "2017-01-11 07:00:00", "o2": "2017-01-11 06:00:00", "o3": "2017-01-10 23:00:00", "o4": None, "o5": "2017-01-12 00:00:00"}
+    late = [order(o, delivered="2017-01-21 06:00:00") | {"order_delivered_carrier_date": ts(at) if at else None} for o, at in carrier.items()]
+    orders = make(spark, "shop_orders", [*late, order("punctual", delivered="2017-01-20 23:00:00"), order("open", status="shipped", delivered="2017-02-01 00:00:00")])
+    items = make(spark, "order_items", [item(o, n, "1.00") for o in ("o1", "o2", "o3", "o4", "punctual", "open") for n in (1, 2)])
+    causes = handover.late_order_causes(orders, items)
+    assert sorted(tuple(r) for r in causes.collect()) == [
+        ("o1", 1, 0, "seller"), ("o2", 1, 0, "transport"), ("o3", 1, -1, "transport"), ("o4", 1, None, None), ("o5", 1, None, None),
+    ]
+    assert {tuple(r) for r in handover.late_orders_per_cause(causes).collect()} == {("seller", 1), ("transport", 2), (None, 2)}
