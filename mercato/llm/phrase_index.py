@@ -187,13 +187,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> Data
     """
     docs = docs.select("doc_id", "text")
     passes = item_passes(benchmark)
+    if len(passes) > 1:  # stored row numbers tell repeated and null ids apart in every pass
+        docs = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     found = [find_windows(stage(build_index(docs, items), "postings"), items, slack) for items in passes]
     if len(found) > 1:
-        # Several passes: hits of one document are joined from its matches.
+        # Several passes: hits of one row are joined from its matches.
         rows = found[0]
         for more in found[1:]:
             rows = rows.unionByName(more)
-        merged = rows.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        merged = rows.groupBy("_row", "doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
         places = F.flatten(F.transform("matches", lambda m: F.sequence(m.first_word, m.first_word + m.n_words - 1)))
         found = [merged.withColumn("n_hit", F.size(F.array_distinct(places)).cast("long"))]
     items = F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string")))

@@ -94,10 +94,12 @@ def test_proximity_allows_moved_words(spark):
 def test_items_in_several_passes_count_each_word_once(spark, docs, monkeypatch):
     long = next(r.text for r in docs.collect() if r.doc_id == 5).split(" ")
     items = spark.createDataFrame([(n, " ".join(long[10 * n : 10 * n + 15])) for n in range(4)], "item_id long, text string")
-    once = sorted(rows_of(phrase_index.contamination(docs, items).where("doc_id = 5").select("n_hit", "item_ids")))
+    docs = docs.union(docs.where("doc_id = 5 or doc_id is null"))  # repeated rows, and several null ids
+    found = lambda: sorted(rows_of(phrase_index.contamination(docs, items).select("doc_id", "n_words", "n_hit", "item_ids")), key=str)
+    once = found()
     monkeypatch.setattr(phrase_index, "WORDS_PER_PASS", 40)
     assert len(phrase_index.item_passes(items)) > 1
-    assert sorted(rows_of(phrase_index.contamination(docs, items).where("doc_id = 5").select("n_hit", "item_ids"))) == once
+    assert found() == once and len(once) == docs.count()
 
 
 # ---- near copies
