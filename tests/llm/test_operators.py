@@ -282,11 +282,28 @@ def test_chats_are_marked_and_read_back(spark, tmp_path):
     assert got[2].turns_sha256 == sha("o|d\\d\ny\n") and got[None].n_turns == 1
     examples = chat_format.example_texts(stored).orderBy("place").collect()
     assert len(examples) == 3
-    whole = "".join(r.formatted for r in stored.where("conv_id = 1").orderBy("place").collect())
+    whole = "".join(r.formatted for r in stored.where("conv_id = 1 and whole").collect())
+    assert list(chat_format.parse_turns(whole)) == [(r[2], r[3] or "") for r in rows[:6]]
     assert all(whole.startswith(e.context + e.reply) for e in examples)
     assert [chat_format.unescape(e.reply.removesuffix("<|end|>")) for e in examples] == [t or "" for t in said[1::2]]
 
 
+def test_every_reply_is_an_example_with_its_whole_context(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "TURNS_PER_TASK", 3)
+    said = {1: "suauaauu", 2: "a", 3: "uu", None: "ua"}  # made-up chats, a letter for each turn's role
+    role = {"s": "system", "u": "user", "a": "assistant"}
+    rows = [(c, n, role[r], f"{r}{n} \U0001f600") for c, roles in said.items() for n, r in enumerate(roles)]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.place): r for r in chat_format.format_chats(turns).collect()}
+    text = lambda c, n: "".join(chat_format.format_turn(r[2], r[3]) for r in rows if r[0] == c and r[1] <= n)
+    replies = {(c, n): t for c, n, r, t in rows if r == "assistant"}
+    assert {k for k, r in got.items() if r.target_start is not None} == set(replies)
+    assert {k for k, r in got.items() if r.whole} == {(c, len(roles) - 1) for c, roles in said.items()}
+    assert set(got) == set(replies) | {(1, 7), (3, 1)}
+    assert all(r.formatted == text(*k) for k, r in got.items())
+    assert all(got[k].formatted[got[k].target_start : got[k].target_end] == t + chat_format.END for k, t in replies.items())
+
+
 # ---- archives
 
 def test_arc_fields_follow_the_version(spark, tmp_path):
