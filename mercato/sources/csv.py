@@ -4,8 +4,8 @@ Writing keeps blanks around text and quotes fields that need it, doubling
 embedded quotes. Reading binds columns by header name, not position: every
 field is read as text, declared columns are typed by name, and columns the
 schema does not name pass through as text. Quoted line breaks need
-``multiLine``, which reads each file in one task; Spark writes a dataset as
-one file per task, so parallelism is kept.
+``multiLine``, which reads each file in one task; files too large for that are
+first cut into records by several tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mercato.concurrency import in_parallel
 from mercato.functions.timefn import parse_timestamp_text, timestamp_text
+from mercato.sources.records import csv_records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -29,6 +30,9 @@ MISSING_TOKENS: tuple[str, ...] = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Larger files are read by several tasks each.
+FILE_BYTES_PER_TASK = 128 << 20
+
 # A quoted empty field is read as this marker and turned back into an empty
 # string, so that empty text and a missing value (an empty unquoted field)
 # stay apart.
@@ -62,24 +66,30 @@ def write_csv_catalog(catalog: Mapping[str, DataFrame], root: str) -> dict[str,
     return paths
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _parsed_records(records: DataFrame, schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
+    if len(records.where("header").select("record").distinct().take(2)) > 1:
+        raise ValueError("CSV files of one dataset differ in their header")
+    ddl = ", ".join(f"`{name.replace('`', '``')}` string" for name in schema.names)
+    return records.where("not header").select(F.from_csv("record", ddl, dict(options)).alias("r")).select("r.*")
+
+
 def read_csv_text(
     spark: SparkSession, path: str, multi_line: bool = True, missing_tokens: tuple[str, ...] = ()
 ) -> DataFrame:
     """A headered CSV dataset with every field as text: empty fields and
     ``missing_tokens`` become nulls, quoted empty fields empty strings. Files
     whose headers differ are refused, since Spark would mix up their columns.
-    ``multi_line`` may be turned off for large files without line breaks in
-    their texts, which lets several tasks read one file."""
-    raw = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("emptyValue", _EMPTY_MARKER)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    Files above ``FILE_BYTES_PER_TASK`` are first cut into records, see
+    ``csv_records``; with ``multi_line`` turned off, which large files without
+    line breaks in their texts allow, this step is not needed."""
+    options = {"quote": '"', "escape": '"', "multiLine": str(multi_line).lower(), "emptyValue": _EMPTY_MARKER, "mode": "FAILFAST"}
+    raw = spark.read.options(header="true", enforceSchema="false", **options).csv(path)
+    if multi_line and _largest_file(spark, path) > FILE_BYTES_PER_TASK:
+        raw = _parsed_records(csv_records(spark, path), raw.schema, options)
     tokens = [F.lit(t) for t in missing_tokens]
 
     def field(c: str):

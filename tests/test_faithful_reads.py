@@ -26,6 +26,29 @@ def test_texts_that_look_like_missing_values_survive_csv(spark, tmp_path):
     assert (None, None) in read(missing_tokens=MISSING_TOKENS)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_several_tasks_read_one_csv_file(spark, tmp_path, monkeypatch, line_end):
+    texts = ["plain", "", None, 'a "quoted" word', "two\nlines", "\n\n", ",\n\",\"\n,", " x ", "long\n" * 90, '"', "NA"]
+    rows = [(str(n), texts[n * 7 % len(texts)]) for n in range(44)]
+    field = lambda t: "" if t is None else t if t and not set(t) & set('",\n') else '"' + t.replace('"', '""') + '"'
+    (tmp_path / "t.csv").write_bytes("".join(f"{field(a)},{field(b)}{line_end}" for a, b in [("a", "b"), *rows]).encode())
+    monkeypatch.setattr("mercato.sources.csv.FILE_BYTES_PER_TASK", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        got = read_csv_table(spark, str(tmp_path / "t.csv"), WORDS).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got), key=lambda r: int(r[0])) == rows
+
+
+def test_misplaced_quotes_in_large_csv_files_stop_the_job(spark, tmp_path, monkeypatch):
+    # Made up to be broken.
+    (tmp_path / "t.csv").write_text('a,b\n5" pipe,x\n6" pipe,y\n')
+    monkeypatch.setattr("mercato.sources.csv.FILE_BYTES_PER_TASK", 1)
+    with pytest.raises(Exception, match="quotes out of place"):
+        read_csv_table(spark, str(tmp_path / "t.csv"), WORDS).collect()
+
+
 def test_csv_files_with_other_column_orders_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
